@@ -66,3 +66,13 @@ def parse_reason(text: str | Column) -> Column:
         .when(~well_formed, F.lit(REASON_MALFORMED))
         .when(normalized.try_cast("long").isNull(), F.lit(REASON_OVERFLOW))
     )
+
+
+def exact_long_sum(value: str | Column) -> Column:
+    """Sum of 64-bit values, exact; NULL when the total does not fit 64 bits.
+
+    Adding in decimal(38, 0) never overflows for fewer than 10^19 inputs, so
+    an intermediate that leaves the 64-bit range cannot spoil a total that
+    fits.  NULL inputs are skipped; NULL when there are none.
+    """
+    return F.sum(_col(value).cast("decimal(38,0)")).try_cast("long")

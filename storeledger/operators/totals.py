@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.functions.numbers import strict_long
+from storeledger.functions.numbers import exact_long_sum, strict_long
 from storeledger.operators.cleaning import complete
 
 KEYS = ("customer_id", "product_id")
@@ -46,7 +46,7 @@ def _as_totals(purchases: DataFrame) -> DataFrame:
 
 def _combine(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEYS).agg(
-        F.sum("total_quantity").alias("total_quantity"),
+        exact_long_sum("total_quantity").alias("total_quantity"),
         F.sum("total_spent").alias("total_spent"),
         F.max("last_purchase_date").alias("last_purchase_date"),
     )

@@ -18,14 +18,10 @@ from storeledger.operators.profile import null_profile
 from storeledger.operators.ranking import rank_by_rounded, top_k
 from storeledger.operators.sampling import stratified_sample
 from storeledger.operators.summary import filter_day, sales_summary
+from storeledger.plans import sqltext as sql
 from storeledger.sources.tables import load
 
-# DuckDB spelling of the UTC calendar date of a TIMESTAMPTZ column.
-def _duck_date(col: str) -> str:
-    return f"(DATE '1970-01-01' + CAST(floor(epoch_us({col}) / 86400000000) AS INTEGER))"
-
-
-_TXN_DAY = _duck_date("transaction_time")
+_TXN_DAY = sql.utc_date("transaction_time")
 
 
 def _txn(spark: SparkSession, folder: str) -> DataFrame:

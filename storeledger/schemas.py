@@ -116,3 +116,20 @@ MODEL_TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "sales_txn": (SALES_TXN, ()),
     "sales_summary": (SALES_SUMMARY, ("date",)),
 }
+
+# Targets of the ingest jobs: clean rows by day, and quarantines with a reason.
+TXN_BY_DAY = T.StructType(STORE_TXN.fields + [T.StructField("date", T.DateType(), True)])
+TXN_QUARANTINE = T.StructType(STORE_TXN.fields + [T.StructField("reason", T.StringType(), True)])
+PURCHASES_USABLE = _struct(
+    "purchase_id BIGINT, customer_id STRING, product_id STRING, revenue DOUBLE, units BIGINT, date DATE"
+)
+PURCHASES_QUARANTINE = T.StructType(PURCHASES.fields + [T.StructField("reason", T.StringType(), True)])
+LINES_QUARANTINE = T.StructType(DIVISION_SALES.fields + [T.StructField("reason", T.StringType(), True)])
+UNITS_REJECTS = _struct("purchase_id BIGINT, customer_id STRING, units_sold STRING, reason STRING")
+
+# Stream targets: landed transaction history, windowed sales, bucketed counts.
+TXN_HISTORY = T.StructType(TXN_BY_DAY.fields + [T.StructField("batch_id", T.LongType(), True)])
+WINDOW_SALES = _struct(
+    "window_start TIMESTAMP, vendor_id BIGINT, transaction_count BIGINT, total_sales DOUBLE, date DATE"
+)
+PURCHASE_COUNT_BUCKETS = _struct("customer_id STRING, total_purchases BIGINT, bucket INT")

@@ -8,12 +8,14 @@ from storeledger.sinks.tables import (
     checkpoint_root,
     create_table,
     delete_day,
+    delete_partition,
     dump_json,
     insert_rows,
     insert_select,
     overwrite,
     read_declared,
     replace_days,
+    replace_partitions,
     require_table,
     staged,
 )
@@ -26,12 +28,14 @@ __all__ = [
     "checkpoint_root",
     "create_table",
     "delete_day",
+    "delete_partition",
     "dump_json",
     "insert_rows",
     "insert_select",
     "overwrite",
     "read_declared",
     "replace_days",
+    "replace_partitions",
     "require_table",
     "staged",
 ]

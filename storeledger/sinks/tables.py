@@ -145,23 +145,11 @@ def insert_rows(
     Columns left out of ``columns`` are NULL in the new rows.
     """
     require_table(spark, table)
-    fields = table_columns(spark, table)
-    if columns is None:
-        declared = [f for f in spark.table(table).schema.fields]
-        declared = _declared_order(spark, table, declared)
-        schema = T.StructType(declared)
-    else:
-        by_name = {f.name: f for f in fields}
-        schema = T.StructType([by_name[c] for c in columns])
-    df = spark.createDataFrame([tuple(r) for r in rows], schema)
-    append(df, table)
-
-
-def _declared_order(spark: SparkSession, table: str, fields: list[T.StructField]) -> list[T.StructField]:
+    by_name = {f.name: f for f in table_columns(spark, table)}
     # Catalog columns come back in declared order, unlike the storage order.
-    order = [c.name for c in spark.catalog.listColumns(table)]
-    by_name = {f.name: f for f in fields}
-    return [by_name[n] for n in order if n in by_name]
+    names = list(columns) if columns is not None else [c.name for c in spark.catalog.listColumns(table)]
+    df = spark.createDataFrame([tuple(r) for r in rows], T.StructType([by_name[c] for c in names]))
+    append(df, table)
 
 
 # ---------------------------------------------------------------- appends and overwrites
@@ -193,58 +181,86 @@ def overwrite(df: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def delete_day(spark: SparkSession, table: str, day: dt.date, column: str = "date") -> None:
-    """Remove one day's partition of a table partitioned by ``column``.
+def _literal(value) -> str:
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, bool) or not isinstance(value, int):
+        raise TypeError(f"unsupported partition value {value!r}")
+    return str(value)
 
-    Other days and the NULL-date partition stay; an absent day is a no-op.
+
+def delete_partition(spark: SparkSession, table: str, column: str, value) -> None:
+    """Empty one partition (a date or an integer) of a table partitioned by ``column``.
+
+    Other partitions, including the NULL one, stay; an absent partition is a no-op.
     """
     require_table(spark, table)
-    if not isinstance(day, dt.date):
-        raise TypeError("day must be a datetime.date")
     data_fields = [f for f in table_columns(spark, table) if f.name != column]
     nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_fields)
     with _overwrite_mode(spark, "static"):
         spark.sql(
-            f"INSERT OVERWRITE {_quote(table)} PARTITION (`{column}` = DATE'{day.isoformat()}') "
+            f"INSERT OVERWRITE {_quote(table)} PARTITION (`{column}` = {_literal(value)}) "
             f"SELECT {nulls} WHERE false"
         )
     spark.catalog.refreshTable(table)
 
 
-def replace_days(
-    df: DataFrame,
-    table: str,
-    days: Iterable[dt.date],
-    column: str = "date",
-) -> None:
-    """Make the given days of a day-partitioned table hold exactly the rows of ``df``.
+def delete_day(spark: SparkSession, table: str, day: dt.date, column: str = "date") -> None:
+    """Remove one day's partition of a table partitioned by ``column``.
 
-    ``df`` must only contain rows of those days.  The rows are staged before
-    the target is touched; days with rows are swapped in by dynamic partition
-    overwrite, and requested days without rows are emptied.  Other days are
-    never read or rewritten.
+    Other days and the NULL-date partition stay; an absent day is a no-op.
+    """
+    if not isinstance(day, dt.date):
+        raise TypeError("day must be a datetime.date")
+    delete_partition(spark, table, column, day)
+
+
+def replace_partitions(df: DataFrame, table: str, values: Iterable, column: str) -> None:
+    """Make the given partitions of a table hold exactly the rows of ``df``.
+
+    ``df`` must only hold rows of those partition values.  The rows are staged
+    before the target is touched; partitions with rows are swapped in by
+    dynamic partition overwrite, and requested partitions without rows are
+    emptied.  Other partitions are never read or rewritten.
     """
     spark = df.sparkSession
     require_table(spark, table)
-    wanted = set(days)
+    wanted = set(values)
     aligned = align_by_name(df, table_columns(spark, table))
     with staged(aligned) as rows:
         produced = {r[0] for r in rows.select(column).distinct().collect()}
         stray = produced - wanted
         if stray:
-            raise ValueError(f"rows for days {sorted(map(str, stray))} outside the requested days")
+            raise ValueError(f"rows for {column} {sorted(map(str, stray))} outside the requested values")
         if produced:
             with _overwrite_mode(spark, "dynamic"):
                 rows.write.insertInto(table, overwrite=True)
-    for day in sorted(wanted - produced):
-        delete_day(spark, table, day, column)
+    for value in sorted(wanted - produced):
+        delete_partition(spark, table, column, value)
     spark.catalog.refreshTable(table)
 
 
-def read_declared(spark: SparkSession, table: str) -> DataFrame:
-    """A table's rows with columns in declared order (partition columns in place)."""
-    order = [c.name for c in spark.catalog.listColumns(table)]
-    return spark.table(table).select(*order)
+def replace_days(
+    df: DataFrame,
+    table: str,
+    days: Iterable[dt.date],
+    column: str = "date",
+) -> None:
+    """Make the given days of a day-partitioned table hold exactly the rows of ``df``.
+
+    Days with rows are swapped in whole; requested days without rows end
+    empty; other days are untouched.
+    """
+    replace_partitions(df, table, days, column)
+
+
+def read_declared(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A table's rows with columns in the declared order of ``schema``.
+
+    Partitioned tables store their partition columns last; this puts them
+    back where the schema declares them.
+    """
+    return spark.table(table).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------- export and audit
