@@ -23,7 +23,7 @@ from storeledger.sources.tables import load
 
 PLACEHOLDER_AS_OF = dt.date(2024, 6, 1)
 
-# The literal values the reference count job writes for every customer group.
+# The fixed values the placeholder count job writes for every customer group.
 PLACEHOLDER_VALUES = {
     "customer_id": 1,
     "total_purchases": 10,
@@ -152,7 +152,7 @@ WHERE {_UNITS} IS NOT NULL GROUP BY 1
 
 
 def placeholder_counts(purchases: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """The count job as the reference wrote it: one constant row per counted group."""
+    """The count job in its placeholder form: one constant row per counted group."""
     groups = purchase_counts(purchases)
     fixed = cleaning.project_constants(groups, PLACEHOLDER_VALUES, "last_purchase_date", as_of)
     return fixed.select(

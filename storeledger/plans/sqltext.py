@@ -1,6 +1,6 @@
-"""DuckDB spellings of the package's column rules, for the reference SQL.
+"""DuckDB spellings of the package's column rules, for the result SQL.
 
-The reference statements beside each query state its result in SQL; these
+The SQL statements beside each query state its result; these
 helpers spell the shared rules (UTC dates, strict integer parsing, edge-space
 trimming) the same way everywhere.
 """

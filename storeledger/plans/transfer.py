@@ -16,7 +16,7 @@ from storeledger.plans.summary import backfill_daily_summary
 from storeledger.sinks.tables import append, audit, create_table, dump_json, insert_rows, overwrite, require_table
 
 
-def seed_reference_tables(
+def seed_model_tables(
     spark: SparkSession,
     namespace: str,
     sources: Mapping[str, DataFrame] | None = None,

@@ -75,7 +75,7 @@ COPY_TABLE = _struct("column1 STRING, column2 STRING")
 # Per-customer counts of parsable purchases.
 PURCHASE_COUNTS = _struct("customer_id STRING, total_purchases BIGINT")
 
-# The literal row the reference count job emits per customer group.
+# The fixed row the placeholder count job emits per customer group.
 PLACEHOLDER_COUNTS = _struct(
     "customer_id BIGINT, total_purchases BIGINT, total_quantity BIGINT, "
     "total_spent DOUBLE, last_purchase_date DATE"

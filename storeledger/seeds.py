@@ -1,7 +1,7 @@
 """Seed rows of the sales, customer, inventory, copy and transaction model.
 
-These are the sample rows the original retail model ships with; a fresh
-namespace created by ``plans.transfer.seed_reference_tables`` without other
+These are the retail model's sample rows; a fresh namespace created by
+``plans.transfer.seed_model_tables`` without other
 sources is loaded with them.  Values are kept exactly as published.
 """
 

@@ -37,7 +37,7 @@ def summary_of(spark, table):
 @pytest.fixture()
 def ns(spark, scratch):
     name = f"t_{uuid.uuid4().hex[:10]}"
-    transfer.seed_reference_tables(spark, name, location=str(scratch / name))
+    transfer.seed_model_tables(spark, name, location=str(scratch / name))
     return name
 
 
