@@ -18,16 +18,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _floor_div(value: Column, unit: int) -> Column:
+    # Subtracting the remainder first makes the division exact.
+    return ((value - F.pmod(value, F.lit(unit))) / F.lit(unit)).cast("long")
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of an instant in UTC; NULL stays NULL."""
-    day = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY))
-    return F.date_from_unix_date(day.cast("int"))
+    return F.date_from_unix_date(_floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts: str | Column) -> Column:
     """Hour of day (0-23) of an instant in UTC."""
     micros = F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY))
-    return F.floor(micros / F.lit(MICROS_PER_HOUR)).cast("int")
+    return _floor_div(micros, MICROS_PER_HOUR).cast("int")
 
 
 def day_start_micros(day: str | Column) -> Column:
