@@ -186,3 +186,38 @@ def test_dump_round_trips_text_exactly(spark, scratch):
     )
     assert parsed == expected
     assert all(" " not in line.replace("  padded  ", "") for line in lines if "padded" in line)
+
+
+def test_ingest_fails_on_schema_mismatch_and_writes_nothing(spark, ns, scratch):
+    from storeledger.sources.tables import SchemaMismatch
+
+    table = f"{ns}.txn_by_day"
+    quarantine = f"{ns}.txn_quarantine"
+    sinks.create_table(spark, table, schemas.TXN_BY_DAY, ("date",))
+    sinks.create_table(spark, quarantine, schemas.TXN_QUARANTINE)
+    landing = str(scratch / f"landing-{uuid.uuid4().hex}")
+    good = [(1, 1, 1, 1, 1, 1.0, 2.0, dt.datetime(2024, 3, 1, tzinfo=UTC), dt.datetime(2024, 3, 1, tzinfo=UTC))]
+    renamed = spark.createDataFrame(good, schemas.STORE_TXN).withColumnRenamed("sales", "amount")
+    renamed.write.parquet(landing)
+    with pytest.raises(SchemaMismatch):
+        loads.ingest_transactions(spark, landing, table, quarantine)
+    assert spark.table(table).count() == 0 and spark.table(quarantine).count() == 0
+
+
+def test_ingest_splits_rows_by_time(spark, ns, scratch):
+    table = f"{ns}.txn_by_day"
+    quarantine = f"{ns}.txn_quarantine"
+    sinks.create_table(spark, table, schemas.TXN_BY_DAY, ("date",))
+    sinks.create_table(spark, quarantine, schemas.TXN_QUARANTINE)
+    landing = str(scratch / f"landing-{uuid.uuid4().hex}")
+    at = dt.datetime(2024, 3, 1, 23, 59, 59, 999999, tzinfo=UTC)
+    rows = [
+        (1, 1, 1, 1, 1, 1.0, 2.0, at, at),
+        (1, 1, 1, 1, 1, 1.0, 2.0, at, at),
+        (2, 1, 1, 1, 1, 1.0, 2.0, None, at),
+    ]
+    spark.createDataFrame(rows, schemas.STORE_TXN).write.parquet(landing)
+    loads.ingest_transactions(spark, landing, table, quarantine)
+    kept = sinks.read_declared(spark, table, schemas.TXN_BY_DAY).collect()
+    assert [(r["txn_id"], r["date"]) for r in kept] == [(1, D(2024, 3, 1))] * 2
+    assert [(r["txn_id"], r["reason"]) for r in spark.table(quarantine).collect()] == [(2, "null_time")]
