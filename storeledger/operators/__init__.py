@@ -1,0 +1 @@
+"""DataFrame -> DataFrame transforms shared by the queries and jobs."""
