@@ -73,22 +73,36 @@ def staged(df: DataFrame):
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/storeledger-stage-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with _writing(spark):
+        df.write.parquet(path)
     try:
         yield spark.read.parquet(path)
     finally:
         _delete_path(spark, path)
 
 
+# Timestamps are written as INT64 microseconds, which carry min/max statistics
+# (the INT96 default does not), so later time-range filters can skip row groups.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
 @contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, mode)
+def _writing(spark: SparkSession, overwrite: str | None = None):
+    """Session settings for one write, restored afterwards."""
+    settings = dict(_WRITE_SETTINGS)
+    if overwrite:
+        settings["spark.sql.sources.partitionOverwriteMode"] = overwrite
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def align_by_name(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
@@ -155,7 +169,8 @@ def append(df: DataFrame, table: str) -> None:
     """Append by column name to an existing table; never creates it, never de-duplicates."""
     spark = df.sparkSession
     require_table(spark, table)
-    align_by_name(df, table_columns(spark, table)).write.insertInto(table)
+    with _writing(spark):
+        align_by_name(df, table_columns(spark, table)).write.insertInto(table)
 
 
 def insert_select(df: DataFrame, table: str, columns: Sequence[str]) -> None:
@@ -172,7 +187,7 @@ def overwrite(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     require_table(spark, table)
     aligned = align_by_name(df, table_columns(spark, table))
-    with staged(aligned) as rows, _overwrite_mode(spark, "static"):
+    with staged(aligned) as rows, _writing(spark, overwrite="static"):
         rows.write.insertInto(table, overwrite=True)
     spark.catalog.refreshTable(table)
 
@@ -193,7 +208,7 @@ def delete_partition(spark: SparkSession, table: str, column: str, value) -> Non
     require_table(spark, table)
     data_fields = [f for f in table_columns(spark, table) if f.name != column]
     nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data_fields)
-    with _overwrite_mode(spark, "static"):
+    with _writing(spark, overwrite="static"):
         spark.sql(
             f"INSERT OVERWRITE {_quote(table)} PARTITION (`{column}` = {_literal(value)}) "
             f"SELECT {nulls} WHERE false"
@@ -229,7 +244,7 @@ def replace_partitions(df: DataFrame, table: str, values: Iterable, column: str)
         if stray:
             raise ValueError(f"rows for {column} {sorted(map(str, stray))} outside the requested values")
         if produced:
-            with _overwrite_mode(spark, "dynamic"):
+            with _writing(spark, overwrite="dynamic"):
                 rows.write.insertInto(table, overwrite=True)
     for value in sorted(wanted - produced):
         delete_partition(spark, table, column, value)

@@ -48,17 +48,35 @@ def _landing_stream(spark: SparkSession, landing: str, schema, files_per_batch:
     return reader.parquet(landing)
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    # Aggregation and dedup state can outgrow memory; RocksDB keeps it on disk.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+# Settings a stream starts with.  Aggregation and dedup state can outgrow
+# memory, so it lives in RocksDB; the file sink writes INT64 timestamps,
+# which carry min/max statistics.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+def _start(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+    """Start the query with ``STREAM_SETTINGS``; the caller's session is left as it was.
+
+    A streaming query takes its own copy of the session settings when it
+    starts, so they are set only around ``start``.
+    """
+    before = {key: spark.conf.get(key, None) for key in STREAM_SETTINGS}
+    for key, value in STREAM_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     if available_now:
-        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-        return query
-    return writer.start()
+    return query
 
 
 # ------------------------------------------------------------------ daily summary
@@ -115,7 +133,7 @@ def maintain_daily_summary(
         stream.writeStream.foreachBatch(_replace_touched_days(history, target))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, available_now)
+    return _start(spark, writer, available_now)
 
 
 # ------------------------------------------------------------------ windowed sales
@@ -165,7 +183,6 @@ def maintain_window_sales(
     vendor_id, transaction_count, total_sales, date; partitioned by date).
     """
     require_table(spark, target)
-    _use_rocksdb(spark)
     stream = _landing_stream(spark, landing, schemas.STORE_TXN, files_per_batch)
     rows = stream.where(F.col("transaction_time").isNotNull())
     if drop_null_vendor:
@@ -179,7 +196,7 @@ def maintain_window_sales(
         .foreachBatch(_replace_windows(target, ["window_start", "vendor_id"]))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, available_now)
+    return _start(spark, writer, available_now)
 
 
 # ------------------------------------------------------------------ dedup
@@ -199,7 +216,6 @@ def dedup_transactions(
     Parquet folder ``output`` through the file sink, whose commit log makes
     the output exactly-once across restarts.
     """
-    _use_rocksdb(spark)
     stream = _landing_stream(spark, landing, schemas.STORE_TXN, files_per_batch)
     writer = (
         stream.dropDuplicates(["txn_id"])
@@ -208,7 +224,7 @@ def dedup_transactions(
         .option("path", output)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, available_now)
+    return _start(spark, writer, available_now)
 
 
 # ------------------------------------------------------------------ purchase counts
@@ -253,7 +269,6 @@ def maintain_purchase_counts(
     customers it updated.
     """
     require_table(spark, target)
-    _use_rocksdb(spark)
     stream = _landing_stream(spark, landing, schemas.PURCHASES, files_per_batch)
     counts = (
         stream.where(strict_long("units_sold").isNotNull())
@@ -265,4 +280,4 @@ def maintain_purchase_counts(
         .foreachBatch(_replace_count_buckets(target))
         .option("checkpointLocation", checkpoint)
     )
-    return _start(writer, available_now)
+    return _start(spark, writer, available_now)

@@ -221,3 +221,20 @@ def test_ingest_splits_rows_by_time(spark, ns, scratch):
     kept = sinks.read_declared(spark, table, schemas.TXN_BY_DAY).collect()
     assert [(r["txn_id"], r["date"]) for r in kept] == [(1, D(2024, 3, 1))] * 2
     assert [(r["txn_id"], r["reason"]) for r in spark.table(quarantine).collect()] == [(2, "null_time")]
+
+
+def test_written_timestamps_carry_statistics(spark, ns, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    table = f"{ns}.txn_stats"
+    location = str(scratch / f"stats-{uuid.uuid4().hex}")
+    sinks.create_table(spark, table, schemas.TXN_BY_DAY, ("date",), location=location)
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    at = dt.datetime(2024, 3, 1, 5, tzinfo=UTC)
+    sinks.append(spark.createDataFrame([(1, 1, 1, 1, 1, 1.0, 2.0, at, at, D(2024, 3, 1))], schemas.TXN_BY_DAY), table)
+    path = glob.glob(f"{location}/**/*.parquet", recursive=True)[0]
+    column = pq.ParquetFile(path).metadata.row_group(0).column(7)
+    assert column.physical_type == "INT64" and column.statistics.has_min_max
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
