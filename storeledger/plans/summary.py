@@ -27,20 +27,28 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def refresh_daily_summary(txn: DataFrame, target: str, day: dt.date) -> None:
+def refresh_daily_summary(txn: DataFrame, target: str, day: dt.date, day_column: str | None = None) -> None:
     """Replace one day of the summary table with a fresh summary of that day.
 
-    A day without transactions ends with no rows.  Idempotent.
+    A day without transactions ends with no rows.  Idempotent.  When ``txn``
+    is a table partitioned by UTC day (as written by the ingest job), name
+    the partition column in ``day_column`` so only that day's files are read.
     """
-    backfill_daily_summary(txn, target, day, day)
+    backfill_daily_summary(txn, target, day, day, day_column)
 
 
-def backfill_daily_summary(txn: DataFrame, target: str, start: dt.date, end: dt.date) -> None:
+def backfill_daily_summary(
+    txn: DataFrame, target: str, start: dt.date, end: dt.date, day_column: str | None = None
+) -> None:
     """Refresh every day of the inclusive range in one pass over those days' rows.
 
     Equal to the one-day refresh applied to each day of the range.
+    ``day_column`` names a day partition column of ``txn`` to prune on.
     """
-    fresh = sales_summary(filter_days(txn, "transaction_time", start, end))
+    rows = filter_days(txn, "transaction_time", start, end)
+    if day_column:
+        rows = rows.where(F.col(day_column).between(F.lit(start), F.lit(end)))
+    fresh = sales_summary(rows)
     replace_days(fresh.select(*SUMMARY_COLUMNS), target, _days(start, end))
 
 

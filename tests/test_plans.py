@@ -105,3 +105,31 @@ def test_repartitioning_changes_nothing(spark, data_root):
                 assert math.isnan(y)
             else:
                 assert math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_refresh_from_day_partitions_prunes_them(spark, scratch):
+    import uuid
+
+    from storeledger import schemas
+    from storeledger.sinks import tables as sinks
+    from storeledger.plans import summary as jobs
+
+    ns = f"p_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE `{ns}` LOCATION '{scratch / ns}'")
+    txn_table, target = f"{ns}.txn", f"{ns}.summary"
+    sinks.create_table(spark, txn_table, schemas.TXN_BY_DAY, ("date",))
+    sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
+    utc = dt.timezone.utc
+    rows = [
+        (i, 1, 7, 1, 2, 1.0, float(i), dt.datetime(2024, 3, d, 12, tzinfo=utc), dt.datetime(2024, 3, d, 13, tzinfo=utc),
+         dt.date(2024, 3, d))
+        for i, d in enumerate([1, 2, 2, 3], start=1)
+    ]
+    sinks.append(spark.createDataFrame(rows, schemas.TXN_BY_DAY), txn_table)
+    txn = spark.table(txn_table)
+    day = dt.date(2024, 3, 2)
+    pruned = filter_days(txn, "transaction_time", day, day).where("date BETWEEN DATE'2024-03-02' AND DATE'2024-03-02'")
+    assert "PartitionFilters: [isnotnull(date" in plan(spark, sales_summary(pruned))
+    jobs.refresh_daily_summary(txn, target, day, day_column="date")
+    got = [tuple(r) for r in sinks.read_declared(spark, target, schemas.SALES_SUMMARY).collect()]
+    assert got == [(day, 7, 2, 5.0, 3.0, 2.0, 2, 1.0)]
