@@ -10,8 +10,10 @@ keys are cut into buckets of about ``bucket_rows`` expected rows:
    aggregations whose outputs are tiny;
 2. a running sum over each stratum's bucket counts finds the bucket holding
    the k-th smallest key;
-3. rows in earlier buckets are taken whole; only the boundary bucket is
-   ranked, and it holds about ``bucket_rows`` rows.
+3. rows in earlier buckets are taken whole and the boundary bucket is cut
+   at its ``need``-th smallest key.  Only rows up to the boundary bucket
+   (about the sample size) are shuffled, and every window partition is one
+   bucket of one stratum, about ``bucket_rows`` rows.
 
 The random key comes from ``rand(seed)``, so the same seed on the same input
 files draws the same sample, and a re-run task recomputes the same keys.
@@ -22,6 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Per-stratum tables (a few longs per stratum) are broadcast up to this many
+# strata; beyond it they are joined by shuffle, with adaptive skew splitting.
+MAX_BROADCAST_STRATA = 1_000_000
+
 
 def stratified_sample(
     df: DataFrame,
@@ -36,38 +42,46 @@ def stratified_sample(
     columns = df.columns
     keyed = df.withColumn("_r", F.rand(seed))
 
+    # One row per stratum: how many rows to draw and how many key buckets to use.
     sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_m"))
     sizes = sizes.select(
-        stratum,
+        F.col(stratum).alias("_s"),
         F.ceil(F.col("_m") * F.lit(fraction)).cast("long").alias("_k"),
         F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(bucket_rows))).cast("long").alias("_b"),
     )
-    joined = keyed.join(sizes, keyed[stratum].eqNullSafe(sizes[stratum]), "inner").drop(
-        sizes[stratum]
-    )
-    bucketed = joined.withColumn(
-        "_bucket", F.least(F.floor(F.col("_r") * F.col("_b")), F.col("_b") - 1)
+    # The stratum count (one narrow scan) decides whether per-stratum tables
+    # may be broadcast, so the full rows are never shuffled by a hot stratum.
+    small = sizes.count() <= MAX_BROADCAST_STRATA
+
+    def per_stratum(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if small else table
+
+    sizes = per_stratum(sizes)
+    bucketed = (
+        keyed.join(sizes, keyed[stratum].eqNullSafe(sizes["_s"]), "inner")
+        .withColumn("_bucket", F.least(F.floor(F.col("_r") * F.col("_b")), F.col("_b") - 1))
+        .drop("_s", "_b")
     )
 
+    # One row per stratum: the bucket holding the k-th smallest key, and how
+    # many rows of that bucket complete the sample.
     counts = bucketed.groupBy(stratum, "_bucket", "_k").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(stratum).orderBy("_bucket")
-    counts = counts.withColumn("_upto", F.sum("_n").over(w))
-    counts = counts.withColumn("_before", F.col("_upto") - F.col("_n"))
-    # Buckets wholly inside the sample, and the one bucket where the k-th key lies.
-    plan = counts.where(F.col("_before") < F.col("_k")).select(
-        stratum,
-        "_bucket",
-        F.when(F.col("_upto") <= F.col("_k"), F.lit(None).cast("long"))
-        .otherwise(F.col("_k") - F.col("_before"))
-        .alias("_need"),
+    upto = F.sum("_n").over(Window.partitionBy(stratum).orderBy("_bucket"))
+    counts = counts.withColumn("_upto", upto).withColumn("_before", F.col("_upto") - F.col("_n"))
+    edges = counts.where((F.col("_before") < F.col("_k")) & (F.col("_upto") >= F.col("_k"))).select(
+        F.col(stratum).alias("_s"),
+        F.col("_bucket").alias("_edge"),
+        (F.col("_k") - F.col("_before")).alias("_need"),
     )
 
-    cond = bucketed[stratum].eqNullSafe(plan[stratum]) & (bucketed["_bucket"] == plan["_bucket"])
-    chosen = bucketed.join(plan, cond, "inner").drop(plan[stratum]).drop(plan["_bucket"])
-    whole = chosen.where(F.col("_need").isNull())
-    edge = chosen.where(F.col("_need").isNotNull())
-    edge_rank = Window.partitionBy(stratum, "_bucket").orderBy("_r")
-    edge = edge.withColumn("_pos", F.row_number().over(edge_rank)).where(
-        F.col("_pos") <= F.col("_need")
+    # Rows up to the boundary bucket (about the sample size) are the only rows
+    # shuffled; each window partition is one bucket of one stratum.
+    edges = per_stratum(edges)
+    kept = bucketed.join(edges, bucketed[stratum].eqNullSafe(edges["_s"]), "inner").where(
+        F.col("_bucket") <= F.col("_edge")
+    )
+    position = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_r"))
+    kept = kept.withColumn("_pos", position)
+    return kept.where((F.col("_bucket") < F.col("_edge")) | (F.col("_pos") <= F.col("_need"))).select(
+        *columns
     )
-    return whole.select(*columns).unionByName(edge.select(*columns))
