@@ -413,6 +413,14 @@ def heavy_hitter_vendors(spark: SparkSession, folder: str, share: float = 0.01)
     )
 
 
+HEAVY_HITTER_VENDORS_SQL = """
+WITH n AS (SELECT COUNT(*) AS total FROM store_txn),
+     c AS (SELECT vendor_id, COUNT(*) AS rows FROM store_txn WHERE vendor_id IS NOT NULL GROUP BY 1)
+SELECT vendor_id, CAST(rows AS DOUBLE) AS est_rows, rows / total AS share
+FROM c, n WHERE rows >= 0.01 * total
+"""
+
+
 TXN_SAMPLE_SEED = 42
 
 

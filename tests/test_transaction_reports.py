@@ -26,6 +26,7 @@ CASES = [
     (T.location_hourly_profile, T.LOCATION_HOURLY_PROFILE_SQL),
     (T.vendor_daily_share, T.VENDOR_DAILY_SHARE_SQL),
     (T.sales_outlier_days, T.SALES_OUTLIER_DAYS_SQL),
+    (T.heavy_hitter_vendors, T.HEAVY_HITTER_VENDORS_SQL),
     (S.summary_weekly_rollup, S.SUMMARY_WEEKLY_ROLLUP_SQL),
     (S.summary_reconcile, S.SUMMARY_RECONCILE_SQL),
 ]
