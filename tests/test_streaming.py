@@ -139,3 +139,19 @@ def test_purchase_count_stream_equals_batch(spark, scratch, ns):
         jobs.maintain_purchase_counts(spark, landing, target, ckpt)
     got = {(r[0], r[1]) for r in spark.table(target).select("customer_id", "total_purchases").collect()}
     assert got == {("A", 3), (None, 1), ("B", 1)}
+
+
+def test_daily_summary_stream_ignores_arrival_order(spark, scratch, ns):
+    base = scratch / f"stream-{uuid.uuid4().hex}"
+    landing, ckpt = str(base / "landing"), str(base / "ckpt")
+    target = f"{ns}.summary_reversed"
+    history = f"{ns}.history_reversed"
+    sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
+    sinks.create_table(spark, history, schemas.TXN_HISTORY, ("date",))
+    reversed_files = list(reversed(FILES))
+    land(spark, landing, reversed_files[:1])
+    jobs.maintain_daily_summary(spark, landing, target, history, ckpt)
+    land(spark, landing, reversed_files[1:])
+    jobs.maintain_daily_summary(spark, landing, target, history, ckpt, files_per_batch=1)
+    expected = as_set(sales_summary(all_rows(spark)).where("date IS NOT NULL").select(*SUMMARY_COLUMNS))
+    assert as_set(sinks.read_declared(spark, target, schemas.SALES_SUMMARY)) == expected
