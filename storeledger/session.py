@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from storeledger.streaming.jobs import STATE_STORE
 
 SETTINGS = {
     # Re-plan at run time: merge small shuffle partitions, split skewed
