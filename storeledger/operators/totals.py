@@ -73,3 +73,8 @@ def merge(prior: DataFrame, purchases: DataFrame) -> DataFrame:
     aggregation, so the merge is one shuffle and no join.
     """
     return _combine(prior.select(*TOTALS_COLUMNS).unionByName(_as_totals(purchases)))
+
+
+def customer_bucket(customer_id, buckets: int):
+    """Stable hash bucket of a customer id (NULL has its own bucket)."""
+    return F.pmod(F.xxhash64(customer_id), F.lit(buckets)).cast("int")

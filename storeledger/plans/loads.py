@@ -18,7 +18,7 @@ from storeledger.functions.dates import utc_date
 from storeledger.operators import cleaning, totals
 from storeledger.plans.purchases import purchase_counts, usable_purchases
 from storeledger.plans.sales_lines import validate_lines
-from storeledger.sinks.tables import append, overwrite, require_table
+from storeledger.sinks.tables import append, overwrite, replace_partitions, require_table
 from storeledger.sources.tables import read_landing
 
 
@@ -37,11 +37,28 @@ def load_purchase_counts(purchases: DataFrame, counts_table: str, rejects_table:
     append(purchase_counts(purchases), counts_table)
 
 
-def upsert_customer_products(purchases: DataFrame, target: str) -> None:
-    """Merge new purchases into the totals table so each key ends with one accumulated row."""
+def upsert_customer_products(
+    purchases: DataFrame, target: str, bucket_column: str | None = None, buckets: int = 256
+) -> None:
+    """Merge new purchases into the totals table so each key ends with one accumulated row.
+
+    Without ``bucket_column`` the whole table is merged and replaced.  When
+    the target is partitioned by ``bucket_column`` holding
+    ``totals.customer_bucket(customer_id, buckets)``, only the buckets the new
+    purchases touch are read, merged and swapped in; the rest of the table is
+    not read or rewritten.
+    """
     spark = purchases.sparkSession
     require_table(spark, target)
-    overwrite(totals.merge(spark.table(target), purchases), target)
+    if bucket_column is None:
+        overwrite(totals.merge(spark.table(target), purchases), target)
+        return
+    new = totals.complete_purchases(purchases)
+    bucket = totals.customer_bucket(F.col("customer_id"), buckets)
+    touched = sorted(r[0] for r in new.select(bucket.alias("_b")).distinct().collect())
+    prior = spark.table(target).where(F.col(bucket_column).isin(touched)).drop(bucket_column)
+    merged = totals.merge(prior, new).withColumn(bucket_column, bucket)
+    replace_partitions(merged, target, touched, bucket_column)
 
 
 def compact_customer_products(spark: SparkSession, target: str) -> None:

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,7 @@ from storeledger import schemas
 from storeledger.functions.dates import utc_date
 from storeledger.functions.numbers import strict_long
 from storeledger.operators.summary import SUMMARY_COLUMNS, sales_summary
+from storeledger.operators.totals import customer_bucket
 from storeledger.sinks.tables import append, replace_partitions, require_table
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -230,9 +231,9 @@ def dedup_transactions(
 # ------------------------------------------------------------------ purchase counts
 
 
-def count_bucket(customer_id) -> "F.Column":
-    """Hash bucket of a customer id (NULL has its own stable bucket)."""
-    return F.pmod(F.xxhash64(customer_id), F.lit(COUNT_BUCKETS)).cast("int")
+def count_bucket(customer_id) -> Column:
+    """Hash bucket of a customer id in the counts table (NULL has its own bucket)."""
+    return customer_bucket(customer_id, COUNT_BUCKETS)
 
 
 def _replace_count_buckets(target: str):

@@ -238,3 +238,32 @@ def test_written_timestamps_carry_statistics(spark, ns, scratch):
     column = pq.ParquetFile(path).metadata.row_group(0).column(7)
     assert column.physical_type == "INT64" and column.statistics.has_min_max
     assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, ns, scratch):
+    import glob
+
+    from pyspark.sql import types as T
+
+    from storeledger.operators import totals
+
+    buckets = 8
+    schema = T.StructType(schemas.BUYING_PATTERNS.fields + [T.StructField("bucket", T.IntegerType())])
+    location = str(scratch / f"bucketed-{uuid.uuid4().hex}")
+    target = f"{ns}.patterns_bucketed"
+    sinks.create_table(spark, target, schema, ("bucket",), location=location)
+    prior_rows = [(f"C{i}", "p", 1, 1.0, D(2024, 1, 1)) for i in range(40)] + [(None, "p", 2, 2.0, None)]
+    prior = spark.createDataFrame(prior_rows, schemas.BUYING_PATTERNS)
+    sinks.append(prior.withColumn("bucket", totals.customer_bucket(F.col("customer_id"), buckets)), target)
+    # New purchases made up for the test, touching two customers only.
+    new = spark.createDataFrame(
+        [(1, "C3", "p", 5.0, "2", D(2024, 2, 1)), (2, "C7", "q", 1.5, "x", D(2024, 2, 2))], schemas.PURCHASES
+    )
+    files_before = {p: p for p in glob.glob(f"{location}/*/*.parquet")}
+    loads.upsert_customer_products(new, target, bucket_column="bucket", buckets=buckets)
+    got = {(r[0], r[1]): tuple(r[2:5]) for r in spark.table(target).collect()}
+    want = {(r[0], r[1]): tuple(r[2:]) for r in totals.merge(prior, new).collect()}
+    assert got == want
+    touched = {r[0] for r in new.select(totals.customer_bucket(F.col("customer_id"), buckets)).collect()}
+    kept = [p for p in files_before if not any(f"bucket={b}/" in p for b in touched)]
+    assert kept and all(p in glob.glob(f"{location}/*/*.parquet") for p in kept)
