@@ -10,9 +10,12 @@ before the session starts:
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-from storeledger.streaming.jobs import STATE_STORE
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
     # Re-plan at run time: merge small shuffle partitions, split skewed
@@ -43,3 +46,19 @@ def with_settings(builder: SparkSession.Builder, shuffle_partitions: int) -> Spa
     for key, value in SETTINGS.items():
         builder = builder.config(key, value)
     return builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+
+
+@contextmanager
+def temporary(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of a block, then restore them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

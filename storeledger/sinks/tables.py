@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeledger.session import temporary
+
 
 class MissingTable(LookupError):
     """The target table does not exist."""
@@ -86,23 +88,12 @@ def staged(df: DataFrame):
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
-@contextmanager
 def _writing(spark: SparkSession, overwrite: str | None = None):
     """Session settings for one write, restored afterwards."""
     settings = dict(_WRITE_SETTINGS)
     if overwrite:
         settings["spark.sql.sources.partitionOverwriteMode"] = overwrite
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return temporary(spark, settings)
 
 
 def align_by_name(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:

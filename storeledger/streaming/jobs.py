@@ -34,9 +34,9 @@ from storeledger.functions.dates import utc_date
 from storeledger.functions.numbers import strict_long
 from storeledger.operators.summary import SUMMARY_COLUMNS, sales_summary
 from storeledger.operators.totals import customer_bucket
+from storeledger.session import STATE_STORE, temporary
 from storeledger.sinks.tables import append, replace_partitions, require_table
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Number of hash buckets the per-customer counts table is partitioned by.
 COUNT_BUCKETS = 64
@@ -64,17 +64,8 @@ def _start(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
     A streaming query takes its own copy of the session settings when it
     starts, so they are set only around ``start``.
     """
-    before = {key: spark.conf.get(key, None) for key in STREAM_SETTINGS}
-    for key, value in STREAM_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
+    with temporary(spark, STREAM_SETTINGS):
         query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
     if available_now:
         query.awaitTermination()
     return query
