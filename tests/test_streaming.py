@@ -155,3 +155,17 @@ def test_daily_summary_stream_ignores_arrival_order(spark, scratch, ns):
     jobs.maintain_daily_summary(spark, landing, target, history, ckpt, files_per_batch=1)
     expected = as_set(sales_summary(all_rows(spark)).where("date IS NOT NULL").select(*SUMMARY_COLUMNS))
     assert as_set(sinks.read_declared(spark, target, schemas.SALES_SUMMARY)) == expected
+
+
+def test_replayed_summary_batch_is_not_counted_twice(spark, ns):
+    target = f"{ns}.summary_replay"
+    history = f"{ns}.history_replay"
+    sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
+    sinks.create_table(spark, history, schemas.TXN_HISTORY, ("date",))
+    batch = spark.createDataFrame(FILES[0], schemas.STORE_TXN)
+    run = jobs._replace_touched_days(history, target)
+    run(batch, 0)
+    run(batch, 0)  # the same micro-batch delivered again after a failure
+    assert spark.table(history).count() == 3
+    expected = as_set(sales_summary(batch).select(*SUMMARY_COLUMNS))
+    assert as_set(sinks.read_declared(spark, target, schemas.SALES_SUMMARY)) == expected
