@@ -84,6 +84,30 @@ FROM summary_prior WHERE date IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def summary_vendor_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor, totals served from the stored daily summary instead of the raw rows.
+
+    days and stores count distinct non-NULL dates and store ids; sums and the
+    maximum skip NULL measures.  NULL vendor_id is its own group.
+    """
+    prior = load(spark, folder, "summary_prior")
+    return prior.groupBy("vendor_id").agg(
+        F.countDistinct("date").alias("days"),
+        F.countDistinct("location_id").alias("stores"),
+        F.sum("total_sales").alias("total_sales"),
+        F.max("max_sales").alias("max_sales"),
+        F.sum("transaction_count").alias("transaction_count"),
+    )
+
+
+SUMMARY_VENDOR_TOTALS_SQL = """
+SELECT vendor_id, CAST(COUNT(DISTINCT date) AS BIGINT) AS days, CAST(COUNT(DISTINCT location_id) AS BIGINT) AS stores,
+       SUM(total_sales) AS total_sales, MAX(max_sales) AS max_sales,
+       CAST(SUM(transaction_count) AS BIGINT) AS transaction_count
+FROM summary_prior GROUP BY 1
+"""
+
+
 def summary_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Summary groups whose stored count or total disagrees with a recomputation.
 

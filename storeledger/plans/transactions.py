@@ -321,6 +321,30 @@ FROM store_txn WHERE transaction_time IS NOT NULL GROUP BY 1, 2
 """
 
 
+def location_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and store: transactions, sales, refunds and active vendors.
+
+    Rows without a time are left out; NULL store ids form their own group.
+    refund_count counts rows with negative sales; vendors counts distinct
+    non-NULL vendor ids.
+    """
+    txn = _txn(spark, folder).where(F.col("transaction_time").isNotNull())
+    return txn.groupBy(utc_date("transaction_time").alias("date"), "location_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("sales").alias("total_sales"),
+        F.count_if(F.col("sales") < 0).alias("refund_count"),
+        F.countDistinct("vendor_id").alias("vendors"),
+    )
+
+
+LOCATION_DAILY_SUMMARY_SQL = f"""
+SELECT {_TXN_DAY} AS date, location_id, CAST(COUNT(*) AS BIGINT) AS transaction_count, SUM(sales) AS total_sales,
+       CAST(COUNT(*) FILTER (WHERE sales < 0) AS BIGINT) AS refund_count,
+       CAST(COUNT(DISTINCT vendor_id) AS BIGINT) AS vendors
+FROM store_txn WHERE transaction_time IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def vendor_daily_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's share of the day's total sales (NULL vendor counts in the total)."""
     txn = _txn(spark, folder).where(F.col("transaction_time").isNotNull())

@@ -27,7 +27,9 @@ CASES = [
     (T.vendor_daily_share, T.VENDOR_DAILY_SHARE_SQL),
     (T.sales_outlier_days, T.SALES_OUTLIER_DAYS_SQL),
     (T.heavy_hitter_vendors, T.HEAVY_HITTER_VENDORS_SQL),
+    (T.location_daily_summary, T.LOCATION_DAILY_SUMMARY_SQL),
     (S.summary_weekly_rollup, S.SUMMARY_WEEKLY_ROLLUP_SQL),
+    (S.summary_vendor_totals, S.SUMMARY_VENDOR_TOTALS_SQL),
     (S.summary_reconcile, S.SUMMARY_RECONCILE_SQL),
 ]
 
