@@ -2,6 +2,7 @@
 
 from storeledger.sources.tables import (
     SchemaMismatch,
+    check_each_file,
     check_schema,
     load,
     read_landing,
@@ -12,6 +13,7 @@ from storeledger.sources.tables import (
 
 __all__ = [
     "SchemaMismatch",
+    "check_each_file",
     "check_schema",
     "load",
     "read_landing",

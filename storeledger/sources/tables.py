@@ -52,12 +52,56 @@ def scan(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def _footer_columns(paths):
+    """Column names in each Parquet file's footer, read inside the tasks."""
+    import pandas as pd
+    import pyarrow.parquet as pq
+    from pyarrow import fs
+
+    for batch in paths:
+        names = []
+        for uri in batch["path"]:
+            if uri.startswith("file:"):
+                local = "/" + uri[len("file:"):].lstrip("/")
+                schema = pq.read_schema(local)
+            else:
+                filesystem, inner = fs.FileSystem.from_uri(uri)
+                with filesystem.open_input_file(inner) as handle:
+                    schema = pq.read_schema(handle)
+            names.append(",".join(schema.names))
+        yield pd.DataFrame({"path": batch["path"], "columns": names})
+
+
+def check_each_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise SchemaMismatch if any Parquet file under ``path`` lacks or adds a column.
+
+    Spark lists the files (paths only, no content is read); the footers are
+    read by the tasks, a batch of files each, so the check scales with the
+    number of files rather than running on the driver.
+    """
+    expected = ",".join(schema.fieldNames())
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path")
+    )
+    found = files.mapInPandas(_footer_columns, "path string, columns string")
+    bad = found.where(found["columns"] != expected).limit(5).collect()
+    if bad:
+        detail = "; ".join(f"{r['path']}: {r['columns']}" for r in bad)
+        raise SchemaMismatch(f"{path}: files whose columns differ from {expected}: {detail}")
+
+
 def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder of landed Parquet files, enforcing the declared schema.
 
-    The footers of all files are merged (in parallel, on the executors); any
-    column that is extra, renamed or of another type fails the load.
+    The merged footers must match the declared names and types (an extra,
+    renamed or retyped column fails the load), and every file must carry
+    exactly the declared columns (a file missing one fails too).
     """
     merged = spark.read.option("mergeSchema", "true").parquet(path).schema
     check_schema(merged, schema, path)
+    check_each_file(spark, path, schema)
     return spark.read.schema(schema).parquet(path)

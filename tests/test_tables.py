@@ -267,3 +267,20 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, ns, scratch):
     touched = {r[0] for r in new.select(totals.customer_bucket(F.col("customer_id"), buckets)).collect()}
     kept = [p for p in files_before if not any(f"bucket={b}/" in p for b in touched)]
     assert kept and all(p in glob.glob(f"{location}/*/*.parquet") for p in kept)
+
+
+def test_ingest_fails_when_one_file_lacks_a_column(spark, ns, scratch):
+    from storeledger.sources.tables import SchemaMismatch
+
+    table = f"{ns}.txn_by_day_partial"
+    quarantine = f"{ns}.txn_quarantine_partial"
+    sinks.create_table(spark, table, schemas.TXN_BY_DAY, ("date",))
+    sinks.create_table(spark, quarantine, schemas.TXN_QUARANTINE)
+    landing = str(scratch / f"landing-{uuid.uuid4().hex}")
+    at = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    full = spark.createDataFrame([(1, 1, 1, 1, 1, 1.0, 2.0, at, at)], schemas.STORE_TXN)
+    full.write.mode("append").parquet(landing)
+    full.drop("landed_at").write.mode("append").parquet(landing)
+    with pytest.raises(SchemaMismatch, match="landed_at"):
+        loads.ingest_transactions(spark, landing, table, quarantine)
+    assert spark.table(table).count() == 0
