@@ -237,12 +237,15 @@ GROUP BY 1, 2
 def customer_purchase_span(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: first and last date, active days, rows and revenue."""
     p = _purchases(spark, folder).where(F.col("customer_id").isNotNull())
-    return p.groupBy("customer_id").agg(
+    per_day = p.groupBy("customer_id", "date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("revenue").alias("_revenue")
+    )
+    return per_day.groupBy("customer_id").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.countDistinct("date").alias("active_days"),
-        F.count(F.lit(1)).alias("purchase_rows"),
-        F.sum("revenue").alias("total_revenue"),
+        F.count("date").alias("active_days"),
+        F.sum("_rows").alias("purchase_rows"),
+        F.sum("_revenue").alias("total_revenue"),
     )
 
 
@@ -257,10 +260,13 @@ FROM purchases WHERE customer_id IS NOT NULL GROUP BY 1
 def daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase date: distinct customers, rows and revenue."""
     p = _purchases(spark, folder).where(F.col("date").isNotNull())
-    return p.groupBy("date").agg(
-        F.countDistinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("purchase_rows"),
-        F.sum("revenue").alias("revenue"),
+    per_customer = p.groupBy("date", "customer_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("revenue").alias("_revenue")
+    )
+    return per_customer.groupBy("date").agg(
+        F.count("customer_id").alias("customers"),
+        F.sum("_rows").alias("purchase_rows"),
+        F.sum("_revenue").alias("revenue"),
     )
 
 

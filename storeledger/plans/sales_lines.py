@@ -45,14 +45,17 @@ FROM division_sales WHERE date IS NOT NULL GROUP BY 1
 
 def promotion_revenue_split(spark: SparkSession, folder: str) -> DataFrame:
     """Per vendor: promoted versus plain lines and revenue, and distinct promotion codes."""
-    lines = _lines(spark, folder).withColumn("_code", promotion_code("promotion_id"))
+    lines = _lines(spark, folder)
+    per_code = lines.groupBy("vendor_id", promotion_code("promotion_id").alias("_code")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("revenue").alias("_revenue")
+    )
     promoted = F.col("_code").isNotNull()
-    return lines.groupBy("vendor_id").agg(
-        F.count_if(promoted).alias("promo_lines"),
-        F.sum(F.when(promoted, F.col("revenue"))).alias("promo_revenue"),
-        F.count_if(~promoted).alias("plain_lines"),
-        F.sum(F.when(~promoted, F.col("revenue"))).alias("plain_revenue"),
-        F.countDistinct("_code").alias("promotions"),
+    return per_code.groupBy("vendor_id").agg(
+        F.coalesce(F.sum(F.when(promoted, F.col("_lines"))), F.lit(0)).alias("promo_lines"),
+        F.sum(F.when(promoted, F.col("_revenue"))).alias("promo_revenue"),
+        F.coalesce(F.sum(F.when(~promoted, F.col("_lines"))), F.lit(0)).alias("plain_lines"),
+        F.sum(F.when(~promoted, F.col("_revenue"))).alias("plain_revenue"),
+        F.count("_code").alias("promotions"),
     )
 
 

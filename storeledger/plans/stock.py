@@ -40,10 +40,13 @@ def stock_coverage_by_location(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("reorder_level").isNotNull()
         & (F.col("quantity_in_stock") <= F.col("reorder_level"))
     )
-    return s.groupBy("location_id").agg(
-        F.countDistinct("product_id").alias("products"),
-        F.sum("quantity_in_stock").alias("total_units"),
-        F.countDistinct(F.when(needs, F.col("product_id"))).alias("products_to_reorder"),
+    per_product = s.groupBy("location_id", "product_id").agg(
+        F.sum("quantity_in_stock").alias("_units"), F.max(needs).alias("_needs")
+    )
+    return per_product.groupBy("location_id").agg(
+        F.count("product_id").alias("products"),
+        F.sum("_units").alias("total_units"),
+        F.count_if(F.col("_needs")).alias("products_to_reorder"),
     )
 
 

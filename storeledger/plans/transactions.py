@@ -142,11 +142,18 @@ def vendor_location_activity(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("location_id").isNotNull()
         & F.col("transaction_time").isNotNull()
     )
-    return txn.groupBy("vendor_id", "location_id").agg(
-        F.min("transaction_time").alias("first_time"),
-        F.max("transaction_time").alias("last_time"),
-        F.countDistinct(utc_date("transaction_time")).alias("active_days"),
-        F.count(F.lit(1)).alias("rows"),
+    # Two levels (per day, then per pair) count the active days without
+    # duplicating rows for a distinct aggregate.
+    per_day = txn.groupBy("vendor_id", "location_id", utc_date("transaction_time").alias("_day")).agg(
+        F.min("transaction_time").alias("_first"),
+        F.max("transaction_time").alias("_last"),
+        F.count(F.lit(1)).alias("_rows"),
+    )
+    return per_day.groupBy("vendor_id", "location_id").agg(
+        F.min("_first").alias("first_time"),
+        F.max("_last").alias("last_time"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("_rows").alias("rows"),
     )
 
 
@@ -288,11 +295,22 @@ FROM d a LEFT JOIN d b ON a.vendor_id = b.vendor_id AND b.date = a.date - 1
 def vendor_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC month and vendor: sales, rows, active stores and average sale."""
     txn = _txn(spark, folder).where(F.col("transaction_time").isNotNull())
-    return txn.groupBy(month_start(utc_date("transaction_time")).alias("month"), "vendor_id").agg(
-        F.sum("sales").alias("total_sales"),
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.countDistinct("location_id").alias("active_locations"),
-        F.avg("sales").alias("avg_sale"),
+    month = month_start(utc_date("transaction_time")).alias("month")
+    # Per store first, so active stores are counted without a distinct aggregate.
+    per_store = txn.groupBy(month, "vendor_id", "location_id").agg(
+        F.sum("sales").alias("_sum"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count("sales").alias("_valued"),
+    )
+    agg = per_store.groupBy("month", "vendor_id").agg(
+        F.sum("_sum").alias("total_sales"),
+        F.sum("_rows").alias("transaction_count"),
+        F.count("location_id").alias("active_locations"),
+        F.sum("_valued").alias("_valued"),
+    )
+    avg_sale = F.when(F.col("_valued") > 0, F.col("total_sales") / F.col("_valued"))
+    return agg.select(
+        "month", "vendor_id", "total_sales", "transaction_count", "active_locations", avg_sale.alias("avg_sale")
     )
 
 
