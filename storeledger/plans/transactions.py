@@ -347,11 +347,16 @@ def location_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     non-NULL vendor ids.
     """
     txn = _txn(spark, folder).where(F.col("transaction_time").isNotNull())
-    return txn.groupBy(utc_date("transaction_time").alias("date"), "location_id").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("sales").alias("total_sales"),
-        F.count_if(F.col("sales") < 0).alias("refund_count"),
-        F.countDistinct("vendor_id").alias("vendors"),
+    per_vendor = txn.groupBy(utc_date("transaction_time").alias("date"), "location_id", "vendor_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("sales").alias("_sales"),
+        F.count_if(F.col("sales") < 0).alias("_refunds"),
+    )
+    return per_vendor.groupBy("date", "location_id").agg(
+        F.sum("_rows").alias("transaction_count"),
+        F.sum("_sales").alias("total_sales"),
+        F.sum("_refunds").alias("refund_count"),
+        F.count("vendor_id").alias("vendors"),
     )
 
 
