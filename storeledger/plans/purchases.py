@@ -89,8 +89,14 @@ FROM purchases WHERE {_UNITS} IS NULL
 
 
 def purchases_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per purchase id; repeated records (identical copies) are dropped."""
-    return _purchases(spark, folder).dropDuplicates(["purchase_id"])
+    """One row per purchase id; repeated records (identical copies) are dropped.
+
+    Rows sharing a purchase id are whole copies, so dropping duplicate rows
+    keeps exactly one per id.  Spark plans that as a hash aggregate on the
+    row; keeping the first row per id would need a sort-based aggregate,
+    since the text columns cannot sit in a hash-aggregate buffer.
+    """
+    return _purchases(spark, folder).distinct()
 
 
 PURCHASES_DEDUP_SQL = "SELECT DISTINCT * FROM purchases"
