@@ -457,9 +457,11 @@ def customer_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases whose id misses the master only by case or edge spaces, with the right id."""
     p = _purchases(spark, folder).where(F.col("customer_id").isNotNull())
     shoppers = _shoppers(spark, folder).select("customer_id")
-    by_canon = shoppers.groupBy(canonical_code("customer_id").alias("canon")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("customer_id").alias("matched_customer_id")
-    ).where(F.col("n") == 1)
+    canon = shoppers.select(canonical_code("customer_id").alias("canon"), "customer_id")
+    unique = canon.groupBy("canon").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 1)
+    by_canon = canon.join(unique, "canon").select(
+        "canon", F.col("customer_id").alias("matched_customer_id")
+    )
     ids = p.select("customer_id").distinct().join(shoppers, "customer_id", "left_anti")
     fixes = ids.join(by_canon, canonical_code("customer_id") == F.col("canon")).select(
         "customer_id", "matched_customer_id"

@@ -91,11 +91,18 @@ FROM division_sales WHERE units_sold IS NOT NULL AND returns IS NOT NULL GROUP B
 def division_class_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, units and revenue per division and class, with division subtotals and a total."""
     lines = _lines(spark, folder)
-    agg = lines.rollup("division_id", "class_id").agg(
+    # Aggregate to one row per division and class first; the rollup then runs
+    # over those rows instead of repeating every sales line per level.
+    per_class = lines.groupBy("division_id", "class_id").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum("units_sold").alias("_units"),
+        F.sum("revenue").alias("_revenue"),
+    )
+    agg = per_class.rollup("division_id", "class_id").agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("units_sold").alias("units"),
-        F.sum("revenue").alias("revenue"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_units").alias("units"),
+        F.sum("_revenue").alias("revenue"),
     )
     level = (
         F.when(F.col("_g") == 0, F.lit("class")).when(F.col("_g") == 1, F.lit("division")).otherwise(F.lit("total"))
