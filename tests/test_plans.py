@@ -133,3 +133,33 @@ def test_refresh_from_day_partitions_prunes_them(spark, scratch):
     jobs.refresh_daily_summary(txn, target, day, day_column="date")
     got = [tuple(r) for r in sinks.read_declared(spark, target, schemas.SALES_SUMMARY).collect()]
     assert got == [(day, 7, 2, 5.0, 3.0, 2.0, 2, 1.0)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        transactions.vendor_location_activity,
+        transactions.vendor_monthly_summary,
+        transactions.location_daily_summary,
+        purchases.customer_purchase_span,
+        purchases.daily_distinct_customers,
+        sales_lines.promotion_revenue_split,
+        stock.stock_coverage_by_location,
+    ],
+    ids=lambda q: q.__name__,
+)
+def test_distinct_counts_do_not_duplicate_rows(spark, data_root, query):
+    text = plan(spark, query(spark, str(data_root / "sf0.001")), "simple")
+    assert "Expand" not in text
+
+
+def test_purchase_dedup_is_a_hash_aggregate(spark, data_root):
+    text = plan(spark, purchases.purchases_dedup(spark, str(data_root / "sf0.001")), "simple")
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_sample_reads_full_rows_once_without_shuffling_them_by_stratum(spark, data_root):
+    text = plan(spark, transactions.txn_stratified_sample(spark, str(data_root / "sf0.001")), "simple")
+    full_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "landed_at" in line]
+    assert len(full_scans) == 1
+    assert "SortMergeJoin" not in text
