@@ -36,6 +36,7 @@ from storeledger.operators.summary import SUMMARY_COLUMNS, sales_summary
 from storeledger.operators.totals import customer_bucket
 from storeledger.session import STATE_STORE, temporary
 from storeledger.sinks.tables import append, replace_partitions, require_table
+from storeledger.sources.tables import check_files
 
 
 # Number of hash buckets the per-customer counts table is partitioned by.
@@ -77,6 +78,12 @@ def _start(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
 def _replace_touched_days(history: str, target: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # A landed file that lacks or adds a column stops the stream rather
+        # than feeding NULLs into the summary.  The batch's file list is one
+        # row per file.
+        if "_file" in batch.columns:
+            files = [r[0] for r in batch.select("_file").distinct().collect()]
+            check_files(spark, files, schemas.STORE_TXN, f"micro-batch {batch_id}")
         rows = batch.where(F.col("transaction_time").isNotNull()).select(
             *schemas.STORE_TXN.fieldNames(),
             utc_date("transaction_time").alias("date"),
@@ -121,6 +128,7 @@ def maintain_daily_summary(
     require_table(spark, target)
     require_table(spark, history)
     stream = _landing_stream(spark, landing, schemas.STORE_TXN, files_per_batch)
+    stream = stream.withColumn("_file", F.col("_metadata.file_path"))
     writer = (
         stream.writeStream.foreachBatch(_replace_touched_days(history, target))
         .option("checkpointLocation", checkpoint)

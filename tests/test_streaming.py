@@ -169,3 +169,18 @@ def test_replayed_summary_batch_is_not_counted_twice(spark, ns):
     assert spark.table(history).count() == 3
     expected = as_set(sales_summary(batch).select(*SUMMARY_COLUMNS))
     assert as_set(sinks.read_declared(spark, target, schemas.SALES_SUMMARY)) == expected
+
+
+def test_summary_stream_stops_on_a_file_missing_a_column(spark, scratch, ns):
+    base = scratch / f"stream-{uuid.uuid4().hex}"
+    landing, ckpt = str(base / "landing"), str(base / "ckpt")
+    target = f"{ns}.summary_checked"
+    history = f"{ns}.history_checked"
+    sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
+    sinks.create_table(spark, history, schemas.TXN_HISTORY, ("date",))
+    land(spark, landing, FILES[:1])
+    jobs.maintain_daily_summary(spark, landing, target, history, ckpt)
+    spark.createDataFrame(FILES[1], schemas.STORE_TXN).drop("cost").coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(Exception, match="cost"):
+        jobs.maintain_daily_summary(spark, landing, target, history, ckpt)
+    assert spark.table(history).count() == 3
