@@ -3,6 +3,7 @@
 from storeledger.sources.tables import (
     SchemaMismatch,
     check_each_file,
+    check_files,
     check_schema,
     load,
     read_landing,
@@ -14,6 +15,7 @@ from storeledger.sources.tables import (
 __all__ = [
     "SchemaMismatch",
     "check_each_file",
+    "check_files",
     "check_schema",
     "load",
     "read_landing",

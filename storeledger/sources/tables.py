@@ -74,16 +74,8 @@ def _footer_columns(paths):
         yield pd.DataFrame({"path": batch["path"], "columns": names})
 
 
-def check_files(spark: SparkSession, files: Sequence[str], schema: T.StructType, where: str) -> None:
-    """Raise SchemaMismatch if any of the Parquet ``files`` lacks or adds a column.
-
-    The footers are read by the tasks, a batch of files each, so the check
-    scales with the number of files rather than running on the driver.
-    """
-    if not files:
-        return
+def _check_footers(paths: DataFrame, schema: T.StructType, where: str) -> None:
     expected = ",".join(schema.fieldNames())
-    paths = spark.createDataFrame([(f,) for f in files], "path string")
     found = paths.mapInPandas(_footer_columns, "path string, columns string")
     bad = found.where(found["columns"] != expected).limit(5).collect()
     if bad:
@@ -91,13 +83,22 @@ def check_files(spark: SparkSession, files: Sequence[str], schema: T.StructType,
         raise SchemaMismatch(f"{where}: files whose columns differ from {expected}: {detail}")
 
 
+def check_files(spark: SparkSession, files: Sequence[str], schema: T.StructType, where: str) -> None:
+    """Raise SchemaMismatch if any of the Parquet ``files`` lacks or adds a column.
+
+    The footers are read by the tasks, a batch of files each, so the check
+    scales with the number of files rather than running on the driver.
+    """
+    if files:
+        _check_footers(spark.createDataFrame([(f,) for f in files], "path string"), schema, where)
+
+
 def check_each_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Raise SchemaMismatch if any Parquet file under ``path`` lacks or adds a column.
 
     Spark lists the files (paths only, no content is read); the footers are
     read by the tasks, a batch of files each.
     """
-    expected = ",".join(schema.fieldNames())
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
@@ -105,11 +106,7 @@ def check_each_file(spark: SparkSession, path: str, schema: T.StructType) -> Non
         .load(path)
         .select("path")
     )
-    found = files.mapInPandas(_footer_columns, "path string, columns string")
-    bad = found.where(found["columns"] != expected).limit(5).collect()
-    if bad:
-        detail = "; ".join(f"{r['path']}: {r['columns']}" for r in bad)
-        raise SchemaMismatch(f"{path}: files whose columns differ from {expected}: {detail}")
+    _check_footers(files, schema, path)
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
