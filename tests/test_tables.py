@@ -284,3 +284,16 @@ def test_ingest_fails_when_one_file_lacks_a_column(spark, ns, scratch):
     with pytest.raises(SchemaMismatch, match="landed_at"):
         loads.ingest_transactions(spark, landing, table, quarantine)
     assert spark.table(table).count() == 0
+
+
+def test_failed_upsert_keeps_old_totals(spark, ns):
+    target = f"{ns}.buying_patterns"
+    rows = [("A", "x", 1, 1.0, D(2024, 1, 1))]
+    sinks.append(spark.createDataFrame(rows, schemas.BUYING_PATTERNS), target)
+    purchases = spark.createDataFrame([(1, "A", "x", 2.0, "3", D(2024, 2, 1))], schemas.PURCHASES)
+    broken = purchases.withColumn("revenue", F.raise_error(F.lit("source read failed")).cast("double"))
+    with pytest.raises(Exception):
+        loads.upsert_customer_products(broken, target)
+    assert [tuple(r) for r in spark.table(target).collect()] == rows
+    loads.upsert_customer_products(purchases, target)
+    assert [tuple(r) for r in spark.table(target).collect()] == [("A", "x", 4, 3.0, D(2024, 2, 1))]
