@@ -297,3 +297,9 @@ def test_failed_upsert_keeps_old_totals(spark, ns):
     assert [tuple(r) for r in spark.table(target).collect()] == rows
     loads.upsert_customer_products(purchases, target)
     assert [tuple(r) for r in spark.table(target).collect()] == [("A", "x", 4, 3.0, D(2024, 2, 1))]
+
+
+def test_copy_to_a_missing_table_fails_and_creates_nothing(spark, ns):
+    with pytest.raises(sinks.MissingTable):
+        transfer.copy_table(spark, f"{ns}.source_table", f"{ns}.no_target")
+    assert not spark.catalog.tableExists(f"{ns}.no_target")
