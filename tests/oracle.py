@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 
 TABLES = (
     "store_txn",
@@ -28,32 +28,6 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return v
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return v.item()
-        except (ValueError, AttributeError):
-            return v
-    return v
-
-
-def rows_of(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(None if (not isinstance(v, (list, str)) and pd.isna(v)) else v) for v in rec))
-    return out
-
-
 def _key(row):
     return tuple((x is None, str(type(x).__name__), x if not isinstance(x, float) else round(x, 4)) for x in row)
 
@@ -68,9 +42,8 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def duck_rows(rows) -> list[tuple]:
-    import datetime as dt
-
+def _normalised(rows) -> list[tuple]:
+    """Rows with NaN as a comparable marker and aware datetimes as naive UTC."""
     out = []
     for r in rows:
         vals = []
@@ -84,29 +57,13 @@ def duck_rows(rows) -> list[tuple]:
     return out
 
 
-def spark_rows(df) -> list[tuple]:
-    import datetime as dt
-
-    rows = []
-    for r in df.collect():
-        vals = []
-        for v in r:
-            if isinstance(v, float) and math.isnan(v):
-                v = "NaN"
-            if isinstance(v, dt.datetime) and v.tzinfo is not None:
-                v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-            vals.append(v)
-        rows.append(tuple(vals))
-    return rows
-
-
 def assert_same(spark_df, sql: str, folder: str | Path) -> None:
     """Same columns and the same multiset of rows (doubles within 1e-9 relative)."""
     cur = duck(folder).execute(sql)
     names = [d[0] for d in cur.description]
     assert list(spark_df.columns) == names, (spark_df.columns, names)
-    got = sorted(spark_rows(spark_df), key=_key)
-    want = sorted(duck_rows(cur.fetchall()), key=_key)
+    got = sorted(_normalised(spark_df.collect()), key=_key)
+    want = sorted(_normalised(cur.fetchall()), key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert all(_close(a, b) for a, b in zip(g, w)), f"{g} != {w}"
