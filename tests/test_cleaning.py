@@ -45,6 +45,7 @@ def purchases(spark):
         ("9223372036854775807", 9223372036854775807, None),
         ("٣٤", 34, None),  # Arabic-Indic digits three, four
         ("１２", 12, None),  # full-width digits one, two
+        ("\U0001d7cf\U0001d7d0", 12, None),  # mathematical bold digits one, two
         ("9223372036854775808", None, "overflow"),
         ("-9223372036854775809", None, "overflow"),
         ("1.5", None, "malformed"),
