@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger import schemas
-from storeledger.functions.numbers import parse_reason, strict_long
+from storeledger.functions.numbers import exact_long_sum, parse_reason, strict_long
 from storeledger.operators import cleaning, totals
 from storeledger.plans.purchases import placeholder_counts, purchase_counts, usable_purchases
 
@@ -137,8 +137,6 @@ def test_merge_accumulates_prior_and_new(spark, purchases):
 
 
 def test_exact_sum_is_null_only_when_total_overflows(spark):
-    from storeledger.functions.numbers import exact_long_sum
-
     big = 9223372036854775807
     df = spark.createDataFrame([(1, big), (1, 1), (1, -2), (2, big), (2, 1)], "k int, v long")
     got = {r[0]: r[1] for r in df.groupBy("k").agg(exact_long_sum("v")).collect()}
