@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 import pytest
 
+from storeledger import schemas
 from storeledger.operators.summary import filter_days, sales_summary
 from storeledger.plans import purchases, sales_lines, stock, summary, transactions
+from storeledger.sinks import tables as sinks
 from storeledger.sources.tables import load
 
 READ_QUERIES = [
@@ -108,12 +111,6 @@ def test_repartitioning_changes_nothing(spark, data_root):
 
 
 def test_refresh_from_day_partitions_prunes_them(spark, scratch):
-    import uuid
-
-    from storeledger import schemas
-    from storeledger.sinks import tables as sinks
-    from storeledger.plans import summary as jobs
-
     ns = f"p_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE `{ns}` LOCATION '{scratch / ns}'")
     txn_table, target = f"{ns}.txn", f"{ns}.summary"
@@ -130,7 +127,7 @@ def test_refresh_from_day_partitions_prunes_them(spark, scratch):
     day = dt.date(2024, 3, 2)
     pruned = filter_days(txn, "transaction_time", day, day).where("date BETWEEN DATE'2024-03-02' AND DATE'2024-03-02'")
     assert "PartitionFilters: [isnotnull(date" in plan(spark, sales_summary(pruned))
-    jobs.refresh_daily_summary(txn, target, day, day_column="date")
+    summary.refresh_daily_summary(txn, target, day, day_column="date")
     got = [tuple(r) for r in sinks.read_declared(spark, target, schemas.SALES_SUMMARY).collect()]
     assert got == [(day, 7, 2, 5.0, 3.0, 2.0, 2, 1.0)]
 
