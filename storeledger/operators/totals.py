@@ -44,8 +44,8 @@ def _as_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEYS).agg(
+def _combine(rows: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    return rows.groupBy(*KEYS, *extra_keys).agg(
         exact_long_sum("total_quantity").alias("total_quantity"),
         F.sum("total_spent").alias("total_spent"),
         F.max("last_purchase_date").alias("last_purchase_date"),
@@ -61,9 +61,13 @@ def rollup(purchases: DataFrame) -> DataFrame:
     return _combine(_as_totals(purchases))
 
 
-def compact(totals: DataFrame) -> DataFrame:
-    """Collapse appended totals rows to one row per key, every row counting."""
-    return _combine(totals.select(*TOTALS_COLUMNS))
+def compact(totals: DataFrame, bucket_column: str | None = None) -> DataFrame:
+    """Collapse appended totals rows to one row per key, every row counting.
+
+    ``bucket_column`` (a function of the customer id) is carried through.
+    """
+    extra = (bucket_column,) if bucket_column else ()
+    return _combine(totals.select(*TOTALS_COLUMNS, *extra), extra)
 
 
 def merge(prior: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -61,10 +61,19 @@ def upsert_customer_products(
     replace_partitions(merged, target, touched, bucket_column)
 
 
-def compact_customer_products(spark: SparkSession, target: str) -> None:
-    """Collapse the appended totals table to one row per customer and product, in place."""
+def compact_customer_products(spark: SparkSession, target: str, bucket_column: str | None = None) -> None:
+    """Collapse the appended totals table to one row per customer and product, in place.
+
+    For a table partitioned by ``bucket_column`` the bucket is kept and the
+    buckets are swapped in by partition replacement.
+    """
     require_table(spark, target)
-    overwrite(totals.compact(spark.table(target)), target)
+    if bucket_column is None:
+        overwrite(totals.compact(spark.table(target)), target)
+        return
+    current = spark.table(target)
+    buckets = sorted(r[0] for r in current.select(bucket_column).distinct().collect())
+    replace_partitions(totals.compact(current, bucket_column), target, buckets, bucket_column)
 
 
 def ingest_transactions(spark: SparkSession, landing: str, table: str, quarantine: str) -> None:

@@ -294,3 +294,22 @@ def test_copy_to_a_missing_table_fails_and_creates_nothing(spark, ns):
     with pytest.raises(sinks.MissingTable):
         transfer.copy_table(spark, f"{ns}.source_table", f"{ns}.no_target")
     assert not spark.catalog.tableExists(f"{ns}.no_target")
+
+
+def test_compact_keeps_buckets(spark, ns, scratch):
+    buckets = 4
+    schema = T.StructType(schemas.BUYING_PATTERNS.fields + [T.StructField("bucket", T.IntegerType())])
+    target = f"{ns}.patterns_compact_bucketed"
+    sinks.create_table(spark, target, schema, ("bucket",), location=str(scratch / f"cb-{uuid.uuid4().hex}"))
+    rows = [("A", "x", 1, 1.0, D(2024, 1, 1)), ("A", "x", 2, 2.0, None), ("B", "y", None, 3.0, None)]
+    df = spark.createDataFrame(rows, schemas.BUYING_PATTERNS)
+    sinks.append(df.withColumn("bucket", totals.customer_bucket(F.col("customer_id"), buckets)), target)
+    loads.compact_customer_products(spark, target, bucket_column="bucket")
+    got = {(r[0], r[1]): (tuple(r[2:5]), r[5]) for r in sinks.read_declared(spark, target, schema).collect()}
+    expected_bucket = {
+        r[0]: r[1] for r in df.select("customer_id", totals.customer_bucket(F.col("customer_id"), buckets)).collect()
+    }
+    assert got == {
+        ("A", "x"): ((3, 3.0, D(2024, 1, 1)), expected_bucket["A"]),
+        ("B", "y"): ((None, 3.0, None), expected_bucket["B"]),
+    }
