@@ -6,11 +6,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from storeledger.session import ship_package
 
 
-def map_batches(df: DataFrame, scan: Callable, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, scan: Callable, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package at hand in the tasks."""
     ship_package(df.sparkSession)
     return df.mapInArrow(scan, schema)
