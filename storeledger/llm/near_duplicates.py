@@ -59,7 +59,7 @@ def _signatures(length: int):
                     least[:, k] = np.minimum.reduceat((code ^ _FLIP[k]) * _TIMES[k], bounds[full])
                 for k in range(2):
                     names[k, full] = np.add.reduceat(mix(code + np.uint64(k)), bounds[full])
-            chunks = mix(least).reshape(len(full), -1, CHUNK)
+            chunks = mix(least).reshape(len(full), HASHES // CHUNK, CHUNK)
             keys = np.zeros((len(full), HASHES // CHUNK, CHUNK), np.uint64)
             for left_out in range(CHUNK):
                 key = np.uint64(left_out) + np.arange(0, HASHES, CHUNK, dtype=np.uint64)[None, :]

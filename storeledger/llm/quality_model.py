@@ -44,10 +44,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000
             yield pa.record_batch({"label": batch.column("label"), "figures": pa.array(list(rows), pa.list_(pa.float64()))})
 
     found = map_batches(texts, scan, "label int, figures array<double>").toArrow()
-    rows = np.array(found["figures"].to_pylist(), float).reshape(len(found), -1)
+    rows = np.array(found["figures"].to_pylist(), float) if len(found) else np.zeros((0, 1))
     label_values = found["label"].to_numpy().astype(float)
-    order = np.lexsort((*rows.T, label_values)) if len(found) else []  # the same trees, whatever order the rows came in
-    return fit_trees(rows[order] if len(found) else np.zeros((0, 1)), label_values[order] if len(found) else label_values)
+    order = np.lexsort((*rows.T, label_values))  # the same trees, whatever order the rows came in
+    return fit_trees(rows[order], label_values[order])
 
 
 def score_quality(docs: DataFrame, model: Trees, id: str = "doc_id", text: str = "text") -> DataFrame:
