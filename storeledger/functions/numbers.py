@@ -16,7 +16,7 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_INTEGER = r"^[+-]?[0-9]+$"
+ASCII_INTEGER = r"\A[+-]?[0-9]+\z"
 
 REASON_NULL = "null"
 REASON_MALFORMED = "malformed"

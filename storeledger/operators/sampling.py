@@ -15,18 +15,20 @@ keys are cut into buckets of about ``bucket_rows`` expected rows:
    (about the sample size) are shuffled, and every window partition is one
    bucket of one stratum, about ``bucket_rows`` rows.
 
-The random key comes from ``rand(seed)``, so the same seed on the same input
-files draws the same sample, and a re-run task recomputes the same keys.
+The key is a hash of the seed and of what identifies the row, so neither the
+number of tasks nor a re-run task changes the sample.  The per-stratum tables
+are joined on a salt as well, so a hot stratum is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Per-stratum tables (a few longs per stratum) are broadcast up to this many
-# strata; beyond it they are joined by shuffle, with adaptive skew splitting.
-MAX_BROADCAST_STRATA = 1_000_000
+# Tasks over which one stratum is spread when the rows meet the per-stratum tables.
+SALTS = 32
 
 
 def stratified_sample(
@@ -35,12 +37,18 @@ def stratified_sample(
     fraction: float,
     seed: int,
     bucket_rows: int = 100_000,
+    row_key: Sequence[Column] = (),
 ) -> DataFrame:
-    """A stratified sample with an exact per-stratum count; columns unchanged."""
+    """A stratified sample with an exact per-stratum count; columns unchanged.
+
+    ``row_key`` tells rows apart, for example by file and position in it; by
+    default all columns do, and equal rows are drawn together.
+    """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     columns = df.columns
-    keyed = df.withColumn("_r", F.rand(seed))
+    mixed = F.xxhash64(F.lit(seed), *(row_key or map(F.col, columns)))
+    keyed = df.withColumn("_r", F.shiftrightunsigned(mixed, 11) / F.lit(2.0**53)).withColumn("_salt", F.pmod(mixed, F.lit(SALTS)))
 
     # One row per stratum: how many rows to draw and how many key buckets to use.
     sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_m"))
@@ -49,18 +57,15 @@ def stratified_sample(
         F.ceil(F.col("_m") * F.lit(fraction)).cast("long").alias("_k"),
         F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(bucket_rows))).cast("long").alias("_b"),
     )
-    # The stratum count (one narrow scan) decides whether per-stratum tables
-    # may be broadcast, so the full rows are never shuffled by a hot stratum.
-    small = sizes.count() <= MAX_BROADCAST_STRATA
 
-    def per_stratum(table: DataFrame) -> DataFrame:
-        return F.broadcast(table) if small else table
+    def meet(rows: DataFrame, table: DataFrame) -> DataFrame:
+        salted = table.withColumn("_t", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return rows.join(salted, rows[stratum].eqNullSafe(salted["_s"]) & (rows["_salt"] == salted["_t"])).drop("_s", "_t")
 
-    sizes = per_stratum(sizes)
     bucketed = (
-        keyed.join(sizes, keyed[stratum].eqNullSafe(sizes["_s"]), "inner")
+        meet(keyed, sizes)
         .withColumn("_bucket", F.least(F.floor(F.col("_r") * F.col("_b")), F.col("_b") - 1))
-        .drop("_s", "_b")
+        .drop("_b")
     )
 
     # One row per stratum: the bucket holding the k-th smallest key, and how
@@ -76,10 +81,7 @@ def stratified_sample(
 
     # Rows up to the boundary bucket (about the sample size) are the only rows
     # shuffled; each window partition is one bucket of one stratum.
-    edges = per_stratum(edges)
-    kept = bucketed.join(edges, bucketed[stratum].eqNullSafe(edges["_s"]), "inner").where(
-        F.col("_bucket") <= F.col("_edge")
-    )
+    kept = meet(bucketed, edges).where(F.col("_bucket") <= F.col("_edge"))
     position = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_r"))
     kept = kept.withColumn("_pos", position)
     return kept.where((F.col("_bucket") < F.col("_edge")) | (F.col("_pos") <= F.col("_need"))).select(

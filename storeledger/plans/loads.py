@@ -87,7 +87,7 @@ def ingest_transactions(spark: SparkSession, landing: str, table: str, quarantin
     txn = read_landing(spark, landing, schemas.STORE_TXN)
     good, bad = cleaning.split_by_checks(txn, [("null_time", F.col("transaction_time").isNotNull())])
     append(bad, quarantine)
-    append(good.withColumn("date", utc_date("transaction_time")), table)
+    append(good.withColumn("date", utc_date("transaction_time")).hint("rebalance", "date"), table)
 
 
 def ingest_purchases(spark: SparkSession, landing: str, table: str, quarantine: str) -> None:
@@ -96,7 +96,7 @@ def ingest_purchases(spark: SparkSession, landing: str, table: str, quarantine:
     require_table(spark, quarantine)
     usable, bad = usable_purchases(read_landing(spark, landing, schemas.PURCHASES))
     append(bad, quarantine)
-    append(usable, table)
+    append(usable.hint("rebalance", "date"), table)
 
 
 def ingest_sales_lines(spark: SparkSession, landing: str, table: str, quarantine: str) -> None:
@@ -105,4 +105,4 @@ def ingest_sales_lines(spark: SparkSession, landing: str, table: str, quarantine
     require_table(spark, quarantine)
     good, bad = validate_lines(read_landing(spark, landing, schemas.DIVISION_SALES))
     append(bad, quarantine)
-    append(good, table)
+    append(good.hint("rebalance", "date"), table)

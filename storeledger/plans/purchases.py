@@ -436,15 +436,10 @@ FROM purchases p JOIN shoppers s ON p.customer_id = s.customer_id GROUP BY 1
 
 
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase rows whose customer id matches no shopper exactly.
-
-    The distinct purchase ids are checked against the master first (small
-    sides), and the orphan ids are then matched back to the purchase rows.
-    """
+    """Purchase rows whose customer id matches no shopper exactly."""
     p = _purchases(spark, folder).where(F.col("customer_id").isNotNull())
-    ids = p.select("customer_id").distinct()
-    orphan_ids = ids.join(_shoppers(spark, folder).select("customer_id"), "customer_id", "left_anti")
-    return p.join(orphan_ids, "customer_id", "left_semi").select("purchase_id", "customer_id", "date")
+    orphans = p.join(_shoppers(spark, folder).select("customer_id"), "customer_id", "left_anti")
+    return orphans.select("purchase_id", "customer_id", "date")
 
 
 ORPHAN_PURCHASES_SQL = """

@@ -12,7 +12,7 @@ from storeledger.plans import sqltext as sql
 from storeledger.sources.tables import load
 
 # A time of day written exactly as HH:mm:ss on a 24-hour clock.
-TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.functions.dates import utc_date, week_start
+from storeledger.functions.dates import week_start
 from storeledger.operators.summary import SUMMARY_COLUMNS, filter_days, sales_summary
 from storeledger.sinks.tables import delete_day, replace_days
 from storeledger.sources.tables import load
@@ -112,14 +112,19 @@ def summary_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Summary groups whose stored count or total disagrees with a recomputation.
 
     Only days present in the stored summary and in the transactions are
-    compared.  The transactions are cut to the stored summary's days with a
-    semi-join on the day list (one row per day) before aggregating.
+    compared.  The stored summary's first and last day bound the scan of the
+    transactions; single days are matched after they are aggregated.
     """
     prior = load(spark, folder, "summary_prior")
     txn = load(spark, folder, "store_txn").where(F.col("transaction_time").isNotNull())
-    prior_days = prior.select(F.col("date").alias("_day")).distinct()
-    in_scope = txn.join(prior_days, utc_date("transaction_time") == F.col("_day"), "left_semi")
-    fresh = sales_summary(in_scope).select(
+    first, last = prior.agg(F.unix_date(F.min("date")), F.unix_date(F.max("date"))).first()
+    day = 86_400_000_000  # microseconds
+    begin, end = (0, 0) if first is None else (first * day, (last + 1) * day)
+    in_scope = txn.where(
+        (F.col("transaction_time") >= F.timestamp_micros(F.lit(begin)))
+        & (F.col("transaction_time") < F.timestamp_micros(F.lit(end)))
+    )
+    fresh = sales_summary(in_scope).join(prior.select("date").distinct(), "date", "left_semi").select(
         "date", "vendor_id", "location_id", "total_sales", "transaction_count"
     )
     fresh_days = fresh.select("date").distinct()

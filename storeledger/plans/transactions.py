@@ -201,7 +201,7 @@ def location_refunds(spark: SparkSession, folder: str) -> DataFrame:
         "location_id",
         "sale_rows",
         "refund_rows",
-        (-F.coalesce(F.col("_neg"), F.lit(0.0))).alias("refund_amount"),
+        F.coalesce(-F.col("_neg"), F.lit(0.0)).alias("refund_amount"),
         (F.col("refund_rows") / F.col("sale_rows")).alias("refund_rate"),
     )
 
@@ -473,4 +473,5 @@ TXN_SAMPLE_SEED = 42
 
 def txn_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A 1% sample of transactions per vendor, exact in size per vendor, fixed seed."""
-    return stratified_sample(_txn(spark, folder), "vendor_id", 0.01, seed=TXN_SAMPLE_SEED)
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return stratified_sample(_txn(spark, folder), "vendor_id", 0.01, seed=TXN_SAMPLE_SEED, row_key=place)

@@ -13,6 +13,7 @@ every write here:
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
@@ -28,6 +29,9 @@ class MissingTable(LookupError):
     """The target table does not exist."""
 
 
+#: The table property that keeps the declared column order, as a JSON list.
+DECLARED_ORDER = "storeledger.columns"
+
 # ---------------------------------------------------------------- helpers
 
 
@@ -132,7 +136,14 @@ def create_table(
         ddl += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
     if location:
         ddl += f" LOCATION '{location}'"
-    spark.sql(ddl)
+    # Partition columns are stored last; the property keeps the declared order.
+    spark.sql(f"{ddl} TBLPROPERTIES ('{DECLARED_ORDER}' = '{json.dumps(schema.fieldNames())}')")
+
+
+def _declared_columns(spark: SparkSession, table: str) -> list[str]:
+    """A table's columns as declared; in storage order if it was made elsewhere."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").where(F.col("key") == DECLARED_ORDER).first()
+    return json.loads(found["value"]) if found else [field.name for field in table_columns(spark, table)]
 
 
 def insert_rows(
@@ -147,8 +158,7 @@ def insert_rows(
     """
     require_table(spark, table)
     by_name = {f.name: f for f in table_columns(spark, table)}
-    # Catalog columns come back in declared order, unlike the storage order.
-    names = list(columns) if columns is not None else [c.name for c in spark.catalog.listColumns(table)]
+    names = list(columns) if columns is not None else _declared_columns(spark, table)
     df = spark.createDataFrame([tuple(r) for r in rows], T.StructType([by_name[c] for c in names]))
     append(df, table)
 
@@ -172,15 +182,33 @@ def insert_select(df: DataFrame, table: str, columns: Sequence[str]) -> None:
 def overwrite(df: DataFrame, table: str) -> None:
     """Replace all rows of an existing table with the rows of ``df``.
 
-    The source is staged first, so a failing source read leaves the old rows.
-    The staged copy also lets a table be overwritten from itself.
+    The new and the old rows are staged first.  A failing source leaves the
+    table as it is, and after a failing write the old rows are put back.  If
+    even that fails, they stay in the folder that the error names.  The staged
+    copy also lets a table be overwritten from itself.
     """
     spark = df.sparkSession
     require_table(spark, table)
     aligned = align_by_name(df, table_columns(spark, table))
-    with staged(aligned) as rows, _writing(spark, overwrite="static"):
-        rows.write.insertInto(table, overwrite=True)
-    spark.catalog.refreshTable(table)
+    with staged(aligned) as rows:
+        old = f"{checkpoint_root(spark)}/storeledger-old-{uuid.uuid4().hex}"
+        with _writing(spark, overwrite="static"):
+            spark.table(table).write.parquet(old)
+            try:
+                _replace_all(rows, table)
+            except Exception:
+                try:
+                    _replace_all(spark.read.parquet(old), table)
+                except Exception as error:
+                    raise RuntimeError(f"{table} could not be restored; its old rows are in {old}") from error
+                _delete_path(spark, old)
+                raise
+        _delete_path(spark, old)
+
+
+def _replace_all(rows: DataFrame, table: str) -> None:
+    rows.write.insertInto(table, overwrite=True)
+    rows.sparkSession.catalog.refreshTable(table)
 
 
 def _literal(value) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from storeledger.schemas import TABLES
+from storeledger.session import ship_package
 
 
 class SchemaMismatch(ValueError):
@@ -67,7 +68,7 @@ def _footer_columns(paths):
                 local = "/" + uri[len("file:"):].lstrip("/")
                 schema = pq.read_schema(local)
             else:
-                filesystem, inner = fs.FileSystem.from_uri(uri)
+                filesystem, inner = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
                 with filesystem.open_input_file(inner) as handle:
                     schema = pq.read_schema(handle)
             names.append(",".join(schema.names))
@@ -76,6 +77,7 @@ def _footer_columns(paths):
 
 def _check_footers(paths: DataFrame, schema: T.StructType, where: str) -> None:
     expected = ",".join(schema.fieldNames())
+    ship_package(paths.sparkSession)
     found = paths.mapInPandas(_footer_columns, "path string, columns string")
     bad = found.where(found["columns"] != expected).limit(5).collect()
     if bad:

@@ -4,9 +4,9 @@ Every job reads landed files with the declared schema, keeps its progress
 (and any aggregation state) in a checkpoint folder, and can be stopped and
 restarted at any point without loss or double counting:
 
-* ``maintain_daily_summary``: each micro-batch is appended to a
-  day-partitioned history table (tagged with its batch id, so a replayed
-  batch is not appended twice), and the days it touches are recomputed from
+* ``maintain_daily_summary``: each micro-batch goes to a
+  day-partitioned history table (tagged with its stream and batch, so a
+  replay replaces what an earlier attempt has left), and the days it touches are recomputed from
   that history and swapped into the summary table.
 * ``maintain_window_sales``: hourly or sliding-window sales per vendor held in
   the stream's state store; each batch's updated windows replace their rows
@@ -35,7 +35,7 @@ from storeledger.functions.numbers import strict_long
 from storeledger.operators.summary import SUMMARY_COLUMNS, sales_summary
 from storeledger.operators.totals import customer_bucket
 from storeledger.session import STATE_STORE, temporary
-from storeledger.sinks.tables import append, replace_partitions, require_table
+from storeledger.sinks.tables import replace_partitions, require_table
 from storeledger.sources.tables import check_files
 
 
@@ -75,9 +75,11 @@ def _start(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
 # ------------------------------------------------------------------ daily summary
 
 
-def _replace_touched_days(history: str, target: str):
+def _replace_touched_days(history: str, target: str, stream: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Batches count from 0 for each new checkpoint, so its path is in the tag.
+        tag = F.xxhash64(F.lit(stream), F.lit(batch_id))
         # A landed file that lacks or adds a column stops the stream rather
         # than feeding NULLs into the summary.  The batch's file list is one
         # row per file.
@@ -87,18 +89,18 @@ def _replace_touched_days(history: str, target: str):
         rows = batch.where(F.col("transaction_time").isNotNull()).select(
             *schemas.STORE_TXN.fieldNames(),
             utc_date("transaction_time").alias("date"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
+            tag.alias("batch_id"),
         )
         rows = rows.persist()
         try:
             days = sorted(r[0] for r in rows.select("date").distinct().collect())
             if not days:
                 return
-            stored = spark.table(history).where(F.col("date").isin(days))
-            # A batch is appended in one commit; if it is already there this is a replay.
-            if stored.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
-                append(rows, history)
+            # Whatever an earlier attempt at this batch has left is replaced, so
+            # a half-written batch is neither lost nor counted twice.
             spark.catalog.refreshTable(history)
+            others = spark.table(history).where(F.col("date").isin(days) & ~F.col("batch_id").eqNullSafe(tag))
+            replace_partitions(others.unionByName(rows), history, days, "date")
             touched = spark.table(history).where(F.col("date").isin(days))
             fresh = sales_summary(touched).select(*SUMMARY_COLUMNS)
             replace_partitions(fresh, target, days, "date")
@@ -114,7 +116,7 @@ def maintain_daily_summary(
     target: str,
     history: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the daily summary current as transaction files land.
@@ -130,7 +132,7 @@ def maintain_daily_summary(
     stream = _landing_stream(spark, landing, schemas.STORE_TXN, files_per_batch)
     stream = stream.withColumn("_file", F.col("_metadata.file_path"))
     writer = (
-        stream.writeStream.foreachBatch(_replace_touched_days(history, target))
+        stream.writeStream.foreachBatch(_replace_touched_days(history, target, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     return _start(spark, writer, available_now)
