@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -18,12 +19,18 @@ def map_batches(df: DataFrame, scan: Callable, schema: str | StructType) -> Data
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path below ``spark.checkpoint.dir``; fails where that is unset.
+    """A new path below ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on one machine gets a temporary folder, and
+    a cluster an error.
 
     The folder is not removed: results returned to the caller may still read
     it.  Give the checkpoint folder a retention rule.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = tempfile.mkdtemp()
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return f"{root.rstrip('/')}/llm/{purpose}-{uuid.uuid4().hex}"
