@@ -159,4 +159,6 @@ def test_sample_reads_full_rows_once_without_shuffling_them_by_stratum(spark, da
     text = plan(spark, transactions.txn_stratified_sample(spark, str(data_root / "sf0.001")), "simple")
     full_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "landed_at" in line]
     assert len(full_scans) == 1
-    assert "SortMergeJoin" not in text
+    # Where a join shuffles, it does so by a salt too, so a hot stratum is spread.
+    joins = [line for line in text.splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+    assert all("_salt" in line for line in joins)

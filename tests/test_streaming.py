@@ -163,7 +163,7 @@ def test_replayed_summary_batch_is_not_counted_twice(spark, ns):
     sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
     sinks.create_table(spark, history, schemas.TXN_HISTORY, ("date",))
     batch = spark.createDataFrame(FILES[0], schemas.STORE_TXN)
-    run = jobs._replace_touched_days(history, target)
+    run = jobs._replace_touched_days(history, target, "stream")
     run(batch, 0)
     run(batch, 0)  # the same micro-batch delivered again after a failure
     assert spark.table(history).count() == 3
