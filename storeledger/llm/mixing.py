@@ -23,6 +23,10 @@ from storeledger.llm.textscan import PIECE_BYTES, find_words, mix, sliced, strin
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of one source are numbered in groups of about so many.
 GROUP_DOCS = 10_000
+#: The driver deals the draws to so many spans of shards at most; tasks deal those of a span to its shards.
+SPANS = 1024
+#: A task fills about so many slots, or one span.
+TASK_SLOTS = 1 << 18
 
 
 def targets(sizes: np.ndarray, weights: np.ndarray, total: float, most: float) -> np.ndarray:
@@ -56,17 +60,16 @@ def permuted(index: np.ndarray, size: np.ndarray, seed: np.ndarray) -> np.ndarra
     return out.astype(np.int64)
 
 
-def _draws(slots: np.ndarray, shard_slots: int, seed: int) -> list[tuple[int, int, int, int]]:
-    """(shard, source, first draw, draws): multinomial by what each source has left to give."""
-    rng, left, rows = np.random.default_rng(seed), slots.copy(), []
-    for shard in range(-(-int(slots.sum()) // shard_slots)):
+def _draws(slots: np.ndarray, shard_slots: int, seed: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each shard, every source's first draw and number of draws: multinomial by what each has left to give."""
+    rng, left = np.random.default_rng(seed), slots.copy()
+    while left.any():
         taken = np.zeros(len(left), np.int64)
         while missing := min(shard_slots, int(left.sum())) - int(taken.sum()):
             rest = left - taken
             taken += np.minimum(rng.multinomial(missing, rest / rest.sum()), rest)
-        rows += [(shard, int(s), int(slots[s] - left[s]), int(taken[s])) for s in np.flatnonzero(taken)]
+        yield slots - left, taken
         left -= taken
-    return rows
 
 
 def mix_sources(
@@ -112,17 +115,26 @@ def mix_sources(
         .select("id", "source_id", "block", "first", (F.least("size", (F.col("block") + 1) * block_words - F.col("start")) - F.col("first")).alias("n_words"))
     )
 
+    total_slots = int(slots.sum())
+    span_shards = max(1, -(-total_slots // (shard_blocks * SPANS)))
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, one, first, count in zip(*(column.to_pylist() for column in batch.columns)):
-                draw = np.arange(first, first + count)
-                turn, index = np.divmod(draw, blocks[one])
-                names = mix((turn * len(blocks) + one + 1).astype(np.uint64) + np.uint64(seed << 32))
-                yield pa.record_batch({
-                    "shard": np.full(count, shard), "slot": draw, "source_id": np.full(count, one, np.int32), "round": turn, "block": permuted(index, np.full(count, blocks[one]), names),
-                })
-
-    plan = spark.createDataFrame(_draws(slots, shard_blocks, seed), "shard bigint, source_id int, first bigint, n bigint").repartition(F.col("shard"), F.col("source_id"))
+            for span, start, given in zip(*(column.to_pylist() for column in batch.columns)):
+                for shard, (before, taken) in enumerate(_draws(np.array(given, np.int64), shard_blocks, [seed, span]), span * span_shards):
+                    for one in np.flatnonzero(taken):
+                        count = int(taken[one])
+                        draw = start[one] + before[one] + np.arange(count)
+                        turn, index = np.divmod(draw, blocks[one])
+                        names = mix((turn * len(blocks) + one + 1).astype(np.uint64) + np.uint64(seed << 32))
+                        yield pa.record_batch({
+                            "shard": np.full(count, shard), "slot": draw, "source_id": np.full(count, one, np.int32), "round": turn,
+                            "block": permuted(index, np.full(count, blocks[one]), names),
+                        })
+
+    dealt = [(span, start.tolist(), given.tolist()) for span, (start, given) in enumerate(_draws(slots, shard_blocks * span_shards, [seed]))]
+    # A fixed number of partitions: these rows are small, but what comes of them isn't.
+    plan = spark.createDataFrame(dealt, "span bigint, start array<bigint>, given array<bigint>").repartition(max(1, min(len(dealt), total_slots // TASK_SLOTS)), "span")
     filled = map_batches(plan, fill, "shard bigint, slot bigint, source_id int, round bigint, block bigint")
     pieces = spans.join(filled, ["source_id", "block"]).select(F.col("id").alias(id), "shard", "slot", "round", "first", "n_words")
     return placed.select(F.col("id").alias(id), "size", "source_size", "target"), pieces

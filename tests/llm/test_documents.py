@@ -97,6 +97,14 @@ def test_mix_meets_targets(docs):
     assert taken == again
 
 
+def test_mix_fills_every_shard(docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SPANS", 3)
+    monkeypatch.setattr(mixing, "TASK_SLOTS", 50)
+    pieces = mixing.mix_sources(docs, shard_blocks=16)[1].join(docs.select("doc_id", "source"), "doc_id")
+    slots = [row[1] for row in pieces.groupBy("shard").agg(F.count_distinct(F.struct("source", "slot"))).orderBy("shard").collect()]
+    assert len(slots) > 6 and set(slots[:-1]) == {16} and slots[-1] <= 16
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 5, 64, 1000):
         assert sorted(mixing.permuted(np.arange(size), np.full(size, size), np.full(size, 9, np.uint64))) == list(range(size))
