@@ -136,7 +136,8 @@ def mix_sources(
     # A fixed number of partitions: these rows are small, but what comes of them isn't.
     plan = spark.createDataFrame(dealt, "span bigint, start array<bigint>, given array<bigint>").repartition(max(1, min(len(dealt), total_slots // TASK_SLOTS)), "span")
     filled = map_batches(plan, fill, "shard bigint, slot bigint, source_id int, round bigint, block bigint")
-    pieces = spans.join(filled, ["source_id", "block"]).select(F.col("id").alias(id), "shard", "slot", "round", "first", "n_words")
+    # Spark sizes the slots by the few rows they are dealt from, and would broadcast them all.
+    pieces = spans.join(filled.hint("merge"), ["source_id", "block"]).select(F.col("id").alias(id), "shard", "slot", "round", "first", "n_words")
     return placed.select(F.col("id").alias(id), "size", "source_size", "target"), pieces
 
 
