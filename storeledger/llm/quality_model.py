@@ -39,7 +39,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(picked), "id").select("text", "label")  # max_rows rows
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", 8 * PIECE_BYTES):
+        for batch in sliced(batches, "text", 2 * PIECE_BYTES):
             rows = features(batch.column("text"))
             yield pa.record_batch({"label": batch.column("label"), "figures": pa.array(list(rows), pa.list_(pa.float64()))})
 
@@ -58,7 +58,7 @@ def score_quality(docs: DataFrame, model: Trees, id: str = "doc_id", text: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", 8 * PIECE_BYTES):
+        for batch in sliced(batches, "text", 2 * PIECE_BYTES):
             yield pa.record_batch({"id": batch.column("id"), "score": shared.value.probability(features(batch.column("text")))})
 
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
