@@ -26,7 +26,7 @@ from storeledger.llm.wavelet import WaveletMatrix
 #: A shard is closed by the document with which it reaches so many ids.
 SHARD_TOKENS = 1 << 20
 #: Distinct words whose ids a worker remembers.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -88,7 +88,7 @@ def _shard_rows(tokenizer: str, end_id: int, kind: pa.DataType, batches: Iterato
             "alphabet": pa.array([alphabet], pa.binary()), "planes": pa.array([planes], pa.binary()),
         })
 
-    for batch in sliced(batches, "text", 4 * PIECE_BYTES):
+    for batch in sliced(batches, "text", PIECE_BYTES):
         found = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
         for id, text in zip(batch.column("id").to_pylist(), found):
             ids.append(id)
