@@ -3,6 +3,9 @@
 ``run(spark, folder)`` reads ``documents``, ``labels`` and ``benchmark`` from
 the folder.  Between stages the documents lie as Parquet below
 ``spark.checkpoint.dir``, so a later stage never repeats an earlier one.
+
+Ids may be missing or repeat: rows are told apart by a number that the first
+stage gives them, and later by id and text, never by the id alone.
 """
 
 from __future__ import annotations
@@ -14,6 +17,9 @@ from storeledger.llm import contamination, mixing, near_duplicates, quality_mode
 from storeledger.llm.scratch import shared_folder, written
 from storeledger.llm.tokenizers import tokenizer_file
 
+#: Numbers the rows from the first stage, which writes it, to the search for near-duplicates.
+ROW_NUMBER = "row_number"
+
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Each row as one column beside its text, to be carried along under the name of an id."""
@@ -23,13 +29,16 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject; it learns from all labels of these documents."""
     model = quality_model.fit_quality_model(docs, reports.read_table(spark, sf_dir, "labels"))
-    return quality_model.score_quality(_whole_rows(docs), model, id="row").where(F.col("score") >= reports.GOOD_QUALITY).select("row.*")
+    good = quality_model.score_quality(_whole_rows(docs), model, id="row").where(F.col("score") >= reports.GOOD_QUALITY)
+    return good.select("row.*", F.monotonically_increasing_id().alias(ROW_NUMBER))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """One document, that with the smallest id, of each group of near-duplicates; one without an id only if none has any."""
+    groups = near_duplicates.group_near_duplicates(docs, id=ROW_NUMBER)
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"), ROW_NUMBER)
+    first = docs.select(ROW_NUMBER, rank.alias("rank")).join(groups, ROW_NUMBER).groupBy("component_id").agg(F.min("rank").alias("rank"))
+    return docs.join(first.select(f"rank.{ROW_NUMBER}"), ROW_NUMBER, "left_semi").drop(ROW_NUMBER)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +48,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as the weighted mix of sources takes them: words left out or repeated as it says."""
-    _, pieces = mixing.mix_sources(docs)
-    return mixing.mixed_documents(docs, pieces).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    """The documents as the weighted mix of sources takes them: words left out or repeated as it says.
+
+    No two documents with words share both id and text here, since copies are
+    near-duplicates.  A key made of both gives the same mix however the rows lie.
+    """
+    keyed = docs.withColumn("key", F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text")))
+    _, pieces = mixing.mix_sources(keyed, id="key")
+    return mixing.mixed_documents(keyed, pieces, id="key").withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
