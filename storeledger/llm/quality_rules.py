@@ -19,7 +19,9 @@ from storeledger.llm.textscan import FOLD, PIECE_BYTES, find_words, sliced, stri
 from storeledger.llm.vocabulary import codes_of
 
 #: A word is common if it makes up one part in so many of a language; so there are at most as many.
-COMMON_PARTS = 200
+COMMON_PARTS = 500
+#: Texts are judged beside others of about their length, as the words of short ones scatter more: so many classes each time the length doubles.
+LENGTH_CLASSES = 2
 
 
 def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,12 +66,15 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def judge_by_distribution(
-    docs: DataFrame, max_char_distance: float = 0.25, max_word_distance: float = 0.45, min_chars: int = 200, min_words: int = 50, id: str = "doc_id", text: str = "text", lang: str = "lang"
+    docs: DataFrame, max_char_distance: float = 0.25, word_spreads: float = 6.0, least_margin: float = 0.05, min_chars: int = 200, min_words: int = 50, id: str = "doc_id", text: str = "text", lang: str = "lang"
 ) -> DataFrame:
     """(id, statistics, char_distance, word_distance, unlike) per document.
 
-    ``unlike`` is true if the character classes or the common words of a text
-    lie further than allowed from those of its language.  Too short texts are
+    ``unlike`` is true if the character classes of a text lie further than
+    allowed from those of its language, or its common words further than is
+    usual there: the median distance of texts of the language and of about this
+    length, and ``word_spreads`` times what lies between it and the first
+    quartile, ``least_margin`` at least.  Too short texts are
     never unlike: histograms of a few characters or words mean nothing.
     Documents without a language are compared with each other.  NULL and
     empty texts have zero counts.  Repeated rows are judged one by one; other
@@ -107,9 +112,19 @@ def judge_by_distribution(
                 place = np.searchsorted(rows, words.row[here])
                 found = np.bincount(place * len(shares) + at, minlength=len(rows) * len(shares)).reshape(len(rows), -1)
                 far[1, rows] = js_distance(found, shares)
-            unlike = (far[0] > max_char_distance) & (characters.sum(axis=1) >= min_chars) | (far[1] > max_word_distance) & (figures["n_words"] >= min_words)
-            yield pa.record_batch({"id": batch.column("id"), **{x: pa.array(figures[x]) for x in names}, "char_distance": far[0], "word_distance": far[1], "unlike": unlike})
+            unlike = (far[0] > max_char_distance) & (characters.sum(axis=1) >= min_chars)
+            length = np.where(figures["n_words"] >= min_words, LENGTH_CLASSES * np.log2(np.maximum(figures["n_words"], 1)), -1).astype(np.int32)
+            yield pa.record_batch({
+                "id": batch.column("id"), **{x: pa.array(figures[x]) for x in names}, "char_distance": far[0], "word_distance": far[1], "unlike": unlike,
+                "lang": batch.column("lang"), "length": length,
+            })
 
     kind = docs.schema["id"].dataType.simpleString()
     columns = ", ".join(f"{x} bigint" for x in names)
-    return map_batches(docs, scan, f"id {kind}, {columns}, char_distance double, word_distance double, unlike boolean").withColumnRenamed("id", id)
+    judged = written(map_batches(docs, scan, f"id {kind}, {columns}, char_distance double, word_distance double, unlike boolean, lang string, length int"), "distances")
+    usual = judged.where("length >= 0").groupBy("lang", "length").agg(F.percentile_approx("word_distance", [0.25, 0.5]).alias("usual"))
+    low, middle = F.get("usual", F.lit(0)), F.get("usual", F.lit(1))
+    limits = usual.select("lang", "length", (middle + F.greatest(word_spreads * (middle - low), F.lit(least_margin))).alias("limit"))
+    joined = judged.join(F.broadcast(limits), ["lang", "length"], "left")  # some dozens of rows for each language
+    unlike = F.col("unlike") | F.coalesce(F.col("word_distance") > F.col("limit"), F.lit(False))
+    return joined.select(F.col("id").alias(id), *names, "char_distance", "word_distance", unlike.alias("unlike"))

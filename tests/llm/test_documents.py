@@ -213,6 +213,21 @@ def test_quality_rule_counts(docs, texts):
         assert tuple(row)[1:6] == (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), again, len(repeated))
 
 
+def test_texts_of_another_language_are_unlike(spark):
+    # Made up: two languages of the same letters, each with common words of its own and many rare ones.
+    rng = np.random.default_rng(5)
+    common = {lang: [f"{lang}{'abcdefghij'[k // 10]}{'abcdefghij'[k % 10]}" for k in range(60)] for lang in ("xo", "yu")}
+    chances = 1 / np.arange(1, 61)
+
+    def text(lang):
+        words = rng.choice(common[lang], 200, p=chances / chances.sum())
+        return " ".join(word if often else "".join(rng.choice(list("abcdefghij"), 5)) for word, often in zip(words, rng.random(200) < 0.35))
+
+    rows = [(k, text(lang), lang) for k, lang in enumerate(["xo", "yu"] * 60)] + [(1000, text("yu"), "xo"), (1001, text("xo"), "yu")]
+    found = quality_rules.judge_by_distribution(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert {row["doc_id"] for row in found.where("unlike").collect()} == {1000, 1001}
+
+
 def operators(spark):
     tests = spark.createDataFrame([(1, "same text"), (2, None)], "item_id bigint, text string")
     labels = spark.createDataFrame([(2, 0), (3, 1), (None, 1)], "doc_id bigint, quality int")
