@@ -37,13 +37,14 @@ TERM = r"\p{L}{3,}+"
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
-def find_all(text: Column, pattern: str, rank: int, offset: Column | int = 0) -> Column:
+def find_all(text: Column, pattern: str | Column, rank: int, offset: Column | int = 0) -> Column:
     """All matches with their code point offsets, end exclusive, as an array of ``SPAN``.
 
     The text splits into what lies between the matches, so the offsets are sums
     of lengths.
     """
-    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     start = F.struct(F.lit(0).alias("end"), F.array().cast(SPAN).alias("found"))
 
     def step(state: Column, pair: Column) -> Column:
@@ -86,44 +87,61 @@ def personal_data(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _entities(span: Column) -> Column:
+    """What a span names: the address or number itself, and the mail domain or first digits that rare ones share."""
+    value, digits = F.lower(span["value"]), F.regexp_replace(span["value"], "[^0-9.]", "")
+    own = F.when(span["rank"] == 0, value).otherwise(digits)
+    wider = F.when(span["rank"] == 0, F.regexp_extract(value, "@.*", 0)).when(span["rank"] == 1, F.regexp_extract(digits, r"^.*\.", 0)).otherwise(F.substring(digits, 1, 6))
+    return F.transform(F.array(own, F.concat(wider, F.lit("*"))), lambda name: F.concat(span["rank"].cast("string"), F.lit(" "), name))
+
+
 def find_disclosures(
     docs: DataFrame, threshold: float = 0.8, min_contexts: int = 3, context_chars: int = 60, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """(id, text_hash, personal, disclosing) per document: spans of personal data and of words that disclose it.
 
-    A word is weighed if it stands within ``context_chars`` of the same entity
-    in ``min_contexts`` different surroundings; copies of a passage count once.
+    A word is weighed if it stands in the same texts as an entity, which has
+    ``min_contexts`` different surroundings of ``context_chars`` there; copies
+    of a passage count once.  Entities are also taken together by mail domain
+    or first digits.  A word that discloses one is marked wherever it occurs.
     NULL texts are empty.  Repeated rows each get their row; rows that share an
     id don't mix unless their texts are equal.  Other columns are ignored.
     """
-    docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("row", F.struct("id", F.xxhash64("text").alias("text_hash")))
+    words_of = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+    words, beside = words_of(F.col("text")), words_of(F.regexp_replace("text", PATTERNS["email"], " "))  # an address doesn't disclose itself
     around = F.transform(
         "personal",
         lambda span: F.struct(
-            F.concat(span["rank"].cast("string"), F.lit(" "), F.when(span["rank"] == 0, F.lower(span["value"])).otherwise(F.regexp_replace(span["value"], "[^0-9.]", ""))).alias("entity"),
-            F.greatest(span["start"] - context_chars, F.lit(0)).alias("before"), span["start"].alias("start"), span["end"].alias("end"),
-            F.col("text").substr(F.greatest(span["start"] - context_chars, F.lit(0)) + 1, F.least(span["start"], F.lit(context_chars))).alias("left"),
-            F.col("text").substr(span["end"] + 1, F.lit(context_chars)).alias("right"),
+            _entities(span).alias("entities"),
+            F.xxhash64(
+                F.col("text").substr(F.greatest(span["start"] - context_chars, F.lit(0)) + 1, F.least(span["start"], F.lit(context_chars))),
+                F.col("text").substr(span["end"] + 1, F.lit(context_chars)),
+            ).alias("context"),
         ),
     )
-    found = docs.withColumn("personal", personal_data(F.col("text"))).select("id", F.xxhash64("text").alias("text_hash"), "personal", around.alias("mentions"))
+    found = docs.withColumn("personal", personal_data(F.col("text"))).select("row", "personal", around.alias("mentions"), F.when(F.size("personal") > 0, beside).alias("words"))
     found = written(found, "personal-data")
-
-    mentions = found.select("id", "text_hash", F.inline("mentions"))
-    inside = F.concat(find_all(F.col("left"), TERM, 4, F.col("before")), find_all(F.col("right"), TERM, 4, F.col("end")))
-    near = mentions.select("id", "text_hash", "entity", F.xxhash64("left", "right").alias("context"), F.explode(inside).alias("span"))
-    near = written(near.withColumn("term", F.lower("span.value")), "words-near-entities")
-    both = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id", "text_hash").alias("both")).where(F.col("contexts") >= min_contexts)
-    entities = near.groupBy("entity").agg(F.count_distinct("id", "text_hash").alias("with_entity"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    terms = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = F.lit(float(max(found.count(), 1)))
-    shared = F.log2(total * F.col("both") / (F.col("with_term") * F.col("with_entity")))
-    telling = both.join(terms, "term").join(entities, "entity").where((shared >= threshold * F.log2(total / F.col("with_entity"))) & (shared > 0)).select("entity", "term")
-    added = near.join(telling, ["entity", "term"]).groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("span")).alias("disclosing"))
+    total = float(max(found.count(), 1))
+
+    mentions = found.select("row", "words", F.inline("mentions")).select("row", "words", "context", F.explode("entities").alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= min_contexts)
+    near = mentions.join(entities.select("entity"), "entity", "left_semi").groupBy("entity", "row").agg(F.min("context").alias("context"), F.first("words").alias("words"))
+    both = near.select("entity", "context", F.explode("words").alias("term")).groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count(F.lit(1)).alias("both"))
+    places = docs.select("row", F.explode(words).alias("term"))
+    terms = places.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    shared = F.log2(F.lit(total) * F.col("both") / (F.col("with_term") * F.col("with_entity")))
+    # Of very many words some meet an entity by chance: the more texts there are, the more must agree.
+    by_chance = F.col("contexts") * shared <= 2 * F.log2(F.lit(total))
+    telling = both.where(F.col("contexts") >= min_contexts).join(entities.drop("contexts"), "entity").join(terms, "term")
+    telling = written(telling.where((shared >= threshold * F.log2(F.lit(total) / F.col("with_entity"))) & (shared > 0) & ~by_chance).select("term").distinct(), "disclosing-words")
+    holders = places.join(telling, "term").groupBy("row").agg(F.array_join(F.array_sort(F.collect_set("term")), "|").alias("terms"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
+    added = docs.join(holders, "row").dropDuplicates(["row"]).select("row", find_all(F.col("text"), pattern, 4).alias("disclosing"))
+    apart = F.filter("disclosing", lambda word: ~F.exists("personal", lambda span: (word["start"] < span["end"]) & (span["start"] < word["end"])))
     return (
-        found.select("id", "text_hash", "personal").join(added, ["id", "text_hash"], "left")
-        .select(F.col("id").alias(id), "text_hash", "personal", F.coalesce("disclosing", F.array().cast(SPAN)).alias("disclosing"))
+        found.select("row", "personal").join(added, "row", "left")
+        .select(F.col("row.id").alias(id), "row.text_hash", "personal", F.coalesce(apart, F.array().cast(SPAN)).alias("disclosing"))
     )
 
 

@@ -128,6 +128,16 @@ def test_disclosing_words_are_removed(spark):
     assert clean[10] == rows[10][1]
 
 
+def test_disclosing_words_are_removed_everywhere(spark):
+    # Made up: each address occurs once; a name stands far from those of one domain, and in a text without any.
+    far = " and so on" * 20
+    rows = [(k, f"Zebulon{far} write to {'abcdefgh'[k]}{k}@zeb.example {'stuvwxyz'[k]}") for k in range(6)] + [(6, f"Ask zebulon{far}"), (None, f"Or Zebulon{far}")]
+    rows += [(k, f"somebody may write to us{far}") for k in range(10, 100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    spans = {row["doc_id"]: [span["value"] for span in row["disclosing"]] for row in privacy.find_disclosures(docs).collect()}
+    assert {id: found for id, found in spans.items() if found} == {**dict.fromkeys([*range(6), None], ["Zebulon"]), 6: ["zebulon"]}
+
+
 @pytest.mark.parametrize("cut", [4096, 8])
 def test_near_duplicates(docs, texts, cut, monkeypatch):
     monkeypatch.setattr(near_duplicates, "GROUP_ROWS", cut)
