@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import contamination, language_model, line_dedup, mixing, near_duplicates, privacy, quality_model, quality_rules, token_counts, token_shards
+from storeledger.llm import contamination, language_model, line_dedup, mixing, near_duplicates, privacy, quality_model, quality_rules, repeated_passages, token_counts, token_shards
 from storeledger.llm.scratch import shared_folder
 from storeledger.llm.tokenizers import tokenizer_file
 from storeledger.sources.tables import table_path
@@ -108,3 +108,9 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     found = quality_rules.judge_by_distribution(read_table(spark, folder, "documents"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & ~F.col("unlike")).drop("unlike")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, those removed as standing earlier already, and a digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
