@@ -10,15 +10,18 @@ earlier days are never rewritten.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger import schemas
 from storeledger.functions.dates import utc_date
+from storeledger.functions.text import canonical_code
 from storeledger.operators import cleaning, totals
 from storeledger.plans.purchases import purchase_counts, usable_purchases
 from storeledger.plans.sales_lines import validate_lines
-from storeledger.sinks.tables import append, overwrite, replace_partitions, require_table
+from storeledger.sinks.tables import append, overwrite, replace_partitions, require_table, staged
 from storeledger.sources.tables import read_landing
 
 
@@ -33,8 +36,8 @@ def load_purchase_counts(purchases: DataFrame, counts_table: str, rejects_table:
     require_table(spark, counts_table)
     require_table(spark, rejects_table)
     rejects = cleaning.parse_rejects(purchases, "units_sold", ["purchase_id", "customer_id", "units_sold"])
-    append(rejects, rejects_table)
     append(purchase_counts(purchases), counts_table)
+    append(rejects, rejects_table)
 
 
 def upsert_customer_products(
@@ -76,6 +79,21 @@ def compact_customer_products(spark: SparkSession, target: str, bucket_column: s
     replace_partitions(totals.compact(current, bucket_column), target, buckets, bucket_column)
 
 
+def complete_customer_master(master: str, *sources: DataFrame) -> None:
+    """Add every customer of ``sources`` (tables with a customer_id) whom the stored ``master`` lacks.
+
+    Ids are compared without outer white space and in upper case, and stored
+    that way in the new rows, whose other columns are NULL.  NULL and blank ids
+    add nothing.  Rows are only ever added, so a run that fails leaves the old
+    ones, and a second run adds none.
+    """
+    clean = lambda df: df.select(canonical_code("customer_id").alias("customer_id"))
+    known = clean(sources[0].sparkSession.table(master))
+    found = reduce(DataFrame.unionAll, map(clean, sources)).where("customer_id != ''").distinct()
+    with staged(found.join(known, "customer_id", "left_anti")) as new:
+        append(new, master)
+
+
 def ingest_transactions(spark: SparkSession, landing: str, table: str, quarantine: str) -> None:
     """Load landed transaction files into the day-partitioned transaction table.
 

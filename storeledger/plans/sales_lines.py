@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.dates import weekday_number
@@ -163,3 +163,29 @@ WHERE date IS NOT NULL
   AND (time_of_day IS NULL OR regexp_full_match(time_of_day, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'))
   AND (day_of_week IS NULL OR day_of_week = dayofweek(date) + 1)
 """
+
+
+def promotion_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per promotion: units sold against what the same vendors sell on lines without a promotion.
+
+    Lines are reduced to one row per vendor and promotion first; a vendor's
+    plain lines are one of its rows.
+    """
+    lines = load(spark, folder, "division_sales").where(F.col("vendor_id").isNotNull() & F.col("units_sold").isNotNull())
+    sold = lines.groupBy("vendor_id", promotion_code("promotion_id").alias("promotion_code")).agg(F.count(F.lit(1)).alias("lines"), F.sum("units_sold").alias("units"))
+    plain = F.when(F.col("promotion_code").isNull(), F.col("units") / F.col("lines"))
+    usual = sold.withColumn("usual", F.max(plain).over(Window.partitionBy("vendor_id")))
+    effect = usual.where("promotion_code IS NOT NULL AND usual IS NOT NULL").groupBy("promotion_code").agg(
+        F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum(F.col("lines") * F.col("usual")).alias("expected_units")
+    )
+    return effect.withColumn("effect", F.when(F.col("expected_units") > 0, F.col("units") / F.col("expected_units")))
+
+
+PROMOTION_EFFECT_SQL = f"""
+WITH l AS (SELECT vendor_id, units_sold, NULLIF(UPPER({sql.strip_space("promotion_id")}), '') AS promotion_code
+           FROM division_sales WHERE vendor_id IS NOT NULL AND units_sold IS NOT NULL),
+     u AS (SELECT vendor_id, AVG(units_sold) AS usual FROM l WHERE promotion_code IS NULL GROUP BY 1)
+SELECT promotion_code, COUNT(*) AS lines, CAST(SUM(units_sold) AS BIGINT) AS units, SUM(usual) AS expected_units,
+       CASE WHEN SUM(usual) > 0 THEN SUM(units_sold) / SUM(usual) END AS effect
+FROM l JOIN u USING (vendor_id) WHERE promotion_code IS NOT NULL GROUP BY 1
+"""

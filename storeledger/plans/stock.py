@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.numbers import strict_long
@@ -149,3 +149,50 @@ SHOPPERS_UNKNOWN_STORE_SQL = """
 SELECT customer_id, location_id FROM shoppers s
 WHERE location_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stock_levels k WHERE k.location_id = s.location_id)
 """
+
+
+def transfer_plan(stock: DataFrame) -> DataFrame:
+    """Units of each product to move between stores so that spare stock fills shortages.
+
+    Stores with spare units and stores in need are each lined up by size, and
+    their units numbered along the line.  A sender serves the receivers whose
+    numbers overlap its own.  The numbers at which either line changes store cut
+    both into stretches, each of them one transfer.
+    """
+    keys = ["product_id", "location_id"]
+    known = F.count(F.lit(1)) == 1
+    pairs = stock.groupBy(*keys).agg(F.max("quantity_in_stock").alias("quantity"), F.max("reorder_level").alias("level"), known.alias("known")).where("known")
+    extra = pairs.withColumn("extra", F.col("quantity").cast("decimal(38,0)") - F.col("level")).where("extra != 0")
+    sends = F.col("extra") > 0
+    line = Window.partitionBy("product_id", sends).orderBy(F.abs("extra").desc(), "location_id").rowsBetween(Window.unboundedPreceding, 0)
+    ends = extra.select("product_id", F.when(sends, F.col("location_id")).alias("sender"), F.when(~sends, F.col("location_id")).alias("receiver"), F.sum(F.abs("extra")).over(line).alias("end"))
+    # From the last number down, the store of a line that was seen last is the one at hand.
+    down = Window.partitionBy("product_id").orderBy(F.desc("end"), F.col("sender").isNull())
+    seen = down.rowsBetween(Window.unboundedPreceding, 0)
+    return ends.select(
+        "product_id",
+        F.last("sender", ignorenulls=True).over(seen).alias("from_location_id"),
+        F.last("receiver", ignorenulls=True).over(seen).alias("to_location_id"),
+        (F.col("end") - F.coalesce(F.lead("end").over(down), F.lit(0))).cast("bigint").alias("units"),
+    ).where("from_location_id IS NOT NULL AND to_location_id IS NOT NULL AND units > 0")
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stores send how many units of a product to which stores.
+
+    Pairs of product and store with several stock rows, or with a NULL, take no part.
+    """
+    return transfer_plan(_stock(spark, folder))
+
+
+STOCK_TRANSFER_PLAN_SQL = """
+WITH s AS (SELECT product_id, location_id, MAX(quantity_in_stock) - MAX(reorder_level) AS extra
+           FROM stock_levels GROUP BY 1, 2
+           HAVING COUNT(*) = 1 AND COUNT(quantity_in_stock) = 1 AND COUNT(reorder_level) = 1),
+     l AS (SELECT *, SUM(ABS(extra)) OVER (PARTITION BY product_id, extra > 0 ORDER BY ABS(extra) DESC, location_id
+                                           ROWS UNBOUNDED PRECEDING) AS hi FROM s WHERE extra <> 0)
+SELECT a.product_id, a.location_id AS from_location_id, b.location_id AS to_location_id,
+       CAST(LEAST(a.hi, b.hi) - GREATEST(a.hi - ABS(a.extra), b.hi - ABS(b.extra)) AS BIGINT) AS units
+FROM l a JOIN l b ON a.product_id = b.product_id AND a.extra > 0 AND b.extra < 0
+ AND a.hi - ABS(a.extra) < b.hi AND b.hi - ABS(b.extra) < a.hi
+"""

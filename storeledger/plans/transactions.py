@@ -475,3 +475,68 @@ def txn_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A 1% sample of transactions per vendor, exact in size per vendor, fixed seed."""
     place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     return stratified_sample(_txn(spark, folder), "vendor_id", 0.01, seed=TXN_SAMPLE_SEED, row_key=place)
+
+
+# ------------------------------------------------------------------ figures over time
+
+
+def daily_sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's count and total sales as they were known after every date on which rows of it landed."""
+    timed = _txn(spark, folder).where(F.col("transaction_time").isNotNull())
+    once = timed.groupBy("txn_id").agg(*(F.max(name).alias(name) for name in ("transaction_time", "landed_at", "sales")))
+    landed = once.groupBy(utc_date("transaction_time").alias("date"), utc_date("landed_at").alias("landed_date")).agg(F.count(F.lit(1)).alias("landed_count"), F.sum("sales").alias("sales"))
+    so_far = Window.partitionBy("date").orderBy("landed_date").rowsBetween(Window.unboundedPreceding, 0)
+    return landed.select("date", "landed_date", "landed_count", F.sum("landed_count").over(so_far).alias("transaction_count"), F.sum("sales").over(so_far).alias("total_sales"))
+
+
+DAILY_SALES_RESTATEMENTS_SQL = f"""
+WITH t AS (SELECT DISTINCT txn_id, {sql.utc_date("transaction_time")} AS date, {sql.utc_date("landed_at")} AS landed_date, sales
+           FROM store_txn WHERE transaction_time IS NOT NULL),
+     d AS (SELECT date, landed_date, COUNT(*) AS landed_count FROM t GROUP BY 1, 2)
+SELECT d.date, d.landed_date, landed_count, COUNT(*) AS transaction_count, SUM(sales) AS total_sales
+FROM d JOIN t ON t.date = d.date AND t.landed_date <= d.landed_date GROUP BY 1, 2, 3
+"""
+
+
+def calendar_check(days: DataFrame, limit: float) -> DataFrame:
+    """Every calendar day of ``days`` (date, transaction_count, total_sales) against the day a week before.
+
+    Days that are missing between the first and the last get a count of 0.  The
+    window has no partition: it runs over one row per day.
+    """
+    order = Window.orderBy("date")
+    until_next = F.sequence("date", F.coalesce(F.date_sub(F.lead("date").over(order), 1), "date"))
+    there = F.col("day") == F.col("date")
+    calendar = days.select("*", until_next.alias("days")).select("*", F.explode("days").alias("day")).select(
+        F.col("day").alias("date"), F.when(there, F.col("transaction_count")).otherwise(0).alias("transaction_count"), F.when(there, F.col("total_sales")).alias("total_sales")
+    )
+    ratio = lambda a, b: F.when((F.col(a) > 0) & (F.col(b) > 0), F.greatest(a, b) / F.least(a, b))
+    compared = calendar.select(
+        "*", F.lag("transaction_count", 7).over(order).alias("count_week_before"), F.lag("total_sales", 7).over(order).alias("sales_week_before")
+    ).withColumns({"count_ratio": ratio("transaction_count", "count_week_before"), "sales_ratio": ratio("total_sales", "sales_week_before")})
+    one_is_empty = (F.col("transaction_count") == 0) != (F.col("count_week_before") == 0)
+    flags = [F.col("count_ratio") >= limit, F.col("sales_ratio") >= limit, one_is_empty]
+    return compared.withColumn("flagged", F.greatest(*(F.coalesce(flag, F.lit(False)) for flag in flags)))
+
+
+def daily_interval_check(spark: SparkSession, folder: str, limit: float = 1.5) -> DataFrame:
+    """Days whose count or total sales differ by ``limit`` times from a week before, or that are missing."""
+    timed = _txn(spark, folder).where(F.col("transaction_time").isNotNull())
+    days = timed.groupBy(utc_date("transaction_time").alias("date")).agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("sales").alias("total_sales"))
+    return calendar_check(days, limit)
+
+
+DAILY_INTERVAL_CHECK_SQL = f"""
+WITH d AS (SELECT {sql.utc_date("transaction_time")} AS date, COUNT(*) AS n, SUM(sales) AS s
+           FROM store_txn WHERE transaction_time IS NOT NULL GROUP BY 1),
+     c AS (SELECT CAST(UNNEST(generate_series(MIN(date), MAX(date), INTERVAL 1 DAY)) AS DATE) AS date FROM d),
+     f AS (SELECT c.date, COALESCE(n, 0) AS n, s FROM c LEFT JOIN d USING (date)),
+     w AS (SELECT f.date, f.n, f.s, b.n AS wn, b.s AS ws,
+                  CASE WHEN f.n > 0 AND b.n > 0 THEN GREATEST(f.n, b.n) / LEAST(f.n, b.n) END AS nr,
+                  CASE WHEN f.s > 0 AND b.s > 0 THEN GREATEST(f.s, b.s) / LEAST(f.s, b.s) END AS sr
+           FROM f LEFT JOIN f b ON b.date = f.date - 7)
+SELECT date, n AS transaction_count, s AS total_sales, wn AS count_week_before, ws AS sales_week_before,
+       nr AS count_ratio, sr AS sales_ratio,
+       COALESCE(nr >= 1.5, false) OR COALESCE(sr >= 1.5, false) OR COALESCE((n = 0) <> (wn = 0), false) AS flagged
+FROM w
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from storeledger import schemas, seeds
 from storeledger.plans.summary import backfill_daily_summary
-from storeledger.sinks.tables import append, audit, create_table, dump_json, insert_rows, overwrite, require_table
+from storeledger.sinks.tables import append, audit, create_table, declared_columns, dump_json, insert_rows, overwrite, require_table, staged, table_columns
+from storeledger.sources import delimited
 from storeledger.sources.tables import load
 
 
@@ -73,11 +74,38 @@ def copy_rows(rows: DataFrame, target: str) -> dict[str, int]:
     return dict(obs.get)
 
 
+def copy_report(spark: SparkSession, metrics: Mapping[str, int]) -> DataFrame:
+    """The counts that ``copy_table`` returns, as one row per column: column_name, row_count, null_count."""
+    prefix = "nulls_"
+    rows = [(name.removeprefix(prefix), metrics["rows"], nulls) for name, nulls in metrics.items() if name.startswith(prefix)]
+    return spark.createDataFrame(rows, "column_name string, row_count bigint, null_count bigint")
+
+
 def dump_table(df: DataFrame, path: str) -> None:
     """Write every row as one compact JSON object per text line into ``path``."""
     dump_json(df, path)
 
 
+def export_table(df: DataFrame, path: str) -> None:
+    """Write every row as one line of delimited text, without a header, into ``path``."""
+    df.select(delimited.to_line(df.schema).alias("value")).write.text(path)
+
+
+def restore_table(spark: SparkSession, path: str, target: str) -> None:
+    """Append the lines that ``export_table`` wrote to the existing ``target``, matched by position.
+
+    The n-th value of a line goes to the n-th column as declared, wherever the
+    table keeps it.  All lines are read and checked before the table is touched:
+    one with too few or too many values, or with a value that doesn't fit its
+    column, fails the load.  A second run appends the rows again.
+    """
+    require_table(spark, target)
+    fields = {field.name: field for field in table_columns(spark, target)}
+    columns = [fields[name] for name in declared_columns(spark, target)]
+    with staged(delimited.read_lines(spark, path, columns)) as rows:
+        append(rows, target)
+
+
 def overwrite_table(source: DataFrame, target: str) -> None:
     """Replace all rows of the existing ``target`` with ``source``, matched by name."""
     overwrite(source, target)

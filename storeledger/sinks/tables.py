@@ -140,7 +140,7 @@ def create_table(
     spark.sql(f"{ddl} TBLPROPERTIES ('{DECLARED_ORDER}' = '{json.dumps(schema.fieldNames())}')")
 
 
-def _declared_columns(spark: SparkSession, table: str) -> list[str]:
+def declared_columns(spark: SparkSession, table: str) -> list[str]:
     """A table's columns as declared; in storage order if it was made elsewhere."""
     found = spark.sql(f"SHOW TBLPROPERTIES {_quote(table)}").where(F.col("key") == DECLARED_ORDER).first()
     return json.loads(found["value"]) if found else [field.name for field in table_columns(spark, table)]
@@ -158,7 +158,7 @@ def insert_rows(
     """
     require_table(spark, table)
     by_name = {f.name: f for f in table_columns(spark, table)}
-    names = list(columns) if columns is not None else _declared_columns(spark, table)
+    names = list(columns) if columns is not None else declared_columns(spark, table)
     df = spark.createDataFrame([tuple(r) for r in rows], T.StructType([by_name[c] for c in names]))
     append(df, table)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from storeledger.plans import baskets as B
 from storeledger.plans import purchases as P
 from storeledger.plans import sales_lines as L
 from storeledger.plans import stock as K
@@ -44,6 +45,10 @@ CASES = [
     (K.stock_demand_gap, K.STOCK_DEMAND_GAP_SQL),
     (K.shoppers_clean, K.SHOPPERS_CLEAN_SQL),
     (K.shoppers_unknown_store, K.SHOPPERS_UNKNOWN_STORE_SQL),
+    (K.stock_transfer_plan, K.STOCK_TRANSFER_PLAN_SQL),
+    (L.promotion_effect, L.PROMOTION_EFFECT_SQL),
+    (B.refund_matches, B.REFUND_MATCHES_SQL),
+    (B.products_bought_together, B.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
