@@ -87,6 +87,18 @@ def staged(df: DataFrame):
         _delete_path(spark, path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, written as Parquet under the checkpoint folder and read back.
+
+    Unlike those of ``staged``, the files stay, since the result may still be
+    read.  Give the checkpoint folder a retention rule.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/storeledger-rows-{uuid.uuid4().hex}"
+    with _writing(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Timestamps are written as INT64 microseconds, which carry min/max statistics
 # (the INT96 default does not), so later time-range filters can skip row groups.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
