@@ -127,9 +127,6 @@ PURCHASES_QUARANTINE = T.StructType(PURCHASES.fields + [T.StructField("reason",
 LINES_QUARANTINE = T.StructType(DIVISION_SALES.fields + [T.StructField("reason", T.StringType(), True)])
 UNITS_REJECTS = _struct("purchase_id BIGINT, customer_id STRING, units_sold STRING, reason STRING")
 
-# Stream targets: landed transaction history, windowed sales, bucketed counts.
+# Stream targets: landed transaction history and updates of windowed sales.
 TXN_HISTORY = T.StructType(TXN_BY_DAY.fields + [T.StructField("batch_id", T.LongType(), True)])
-WINDOW_SALES = _struct(
-    "window_start TIMESTAMP, vendor_id BIGINT, transaction_count BIGINT, total_sales DOUBLE, date DATE"
-)
-PURCHASE_COUNT_BUCKETS = _struct("customer_id STRING, total_purchases BIGINT, bucket INT")
+WINDOW_SALES = _struct("window_start TIMESTAMP, vendor_id BIGINT, transaction_count BIGINT, total_sales DOUBLE")

@@ -31,6 +31,8 @@ class MissingTable(LookupError):
 
 #: The table property that keeps the declared column order, as a JSON list.
 DECLARED_ORDER = "storeledger.columns"
+#: What stands between a table's first folder name and the number of a later version.
+VERSION = "-version-"
 
 # ---------------------------------------------------------------- helpers
 
@@ -191,36 +193,50 @@ def insert_select(df: DataFrame, table: str, columns: Sequence[str]) -> None:
     append(df.toDF(*columns), table)
 
 
+def _described(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says about a table: Location, Provider and so on."""
+    return {row["col_name"]: row["data_type"] for row in spark.sql(f"DESCRIBE FORMATTED {_quote(table)}").collect()}
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns an existing table is partitioned by."""
+    return [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+
+
 def overwrite(df: DataFrame, table: str) -> None:
     """Replace all rows of an existing table with the rows of ``df``.
 
-    The new and the old rows are staged first.  A failing source leaves the
-    table as it is, and after a failing write the old rows are put back.  If
-    even that fails, they stay in the folder that the error names.  The staged
-    copy also lets a table be overwritten from itself.
+    The new rows are written to a folder beside the old ones, and the catalog is
+    switched to it in one step.  Until then the table is as it was, whatever
+    fails; a table can be overwritten from itself.  The old folder stays, since
+    readers may still need it: give such folders a retention rule.
+
+    Tables with partitions are replaced in place, from a staged result.
     """
     spark = df.sparkSession
     require_table(spark, table)
     aligned = align_by_name(df, table_columns(spark, table))
-    with staged(aligned) as rows:
-        old = f"{checkpoint_root(spark)}/storeledger-old-{uuid.uuid4().hex}"
-        with _writing(spark, overwrite="static"):
-            spark.table(table).write.parquet(old)
-            try:
-                _replace_all(rows, table)
-            except Exception:
-                try:
-                    _replace_all(spark.read.parquet(old), table)
-                except Exception as error:
-                    raise RuntimeError(f"{table} could not be restored; its old rows are in {old}") from error
-                _delete_path(spark, old)
-                raise
-        _delete_path(spark, old)
-
-
-def _replace_all(rows: DataFrame, table: str) -> None:
-    rows.write.insertInto(table, overwrite=True)
-    rows.sparkSession.catalog.refreshTable(table)
+    if partition_columns(spark, table):
+        with staged(aligned) as rows, _writing(spark, overwrite="static"):
+            rows.write.insertInto(table, overwrite=True)
+    else:
+        known = _described(spark, table)
+        path = f"{known['Location'].partition(VERSION)[0]}{VERSION}{uuid.uuid4().hex}"
+        with _writing(spark):
+            aligned.write.format(known["Provider"]).save(path)
+        _switch(spark, table, path)
+    spark.catalog.refreshTable(table)
+
+
+def _switch(spark: SparkSession, table: str, path: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{path}'")
+
+
+def replace_own_partitions(df: DataFrame, table: str) -> None:
+    """Replace just the partitions that ``df`` has rows in; no other one is read or rewritten."""
+    with _writing(df.sparkSession, overwrite="dynamic"):
+        align_by_name(df, table_columns(df.sparkSession, table)).write.insertInto(table, overwrite=True)
+    df.sparkSession.catalog.refreshTable(table)
 
 
 def _literal(value) -> str:

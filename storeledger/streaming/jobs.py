@@ -4,17 +4,20 @@ Every job reads landed files with the declared schema, keeps its progress
 (and any aggregation state) in a checkpoint folder, and can be stopped and
 restarted at any point without loss or double counting:
 
-* ``maintain_daily_summary``: each micro-batch goes to a
-  day-partitioned history table (tagged with its stream and batch, so a
-  replay replaces what an earlier attempt has left), and the days it touches are recomputed from
-  that history and swapped into the summary table.
+* ``maintain_daily_summary``: each micro-batch goes to a part of its own in a
+  history table, so a batch that is delivered again replaces itself and touches
+  nothing else.  The days it holds are then summarised again from that history.
 * ``maintain_window_sales``: hourly or sliding-window sales per vendor held in
-  the stream's state store; each batch's updated windows replace their rows
-  in a day-partitioned table.
+  the stream's state store; each batch appends its updated windows to a table.
 * ``dedup_transactions``: replays dropped against every id seen before,
   written with the exactly-once file sink.
 * ``maintain_purchase_counts``: per-customer counts of parsable purchases in
-  the state store; updated customers replace their rows bucket by bucket.
+  the state store; each batch appends its updated customers to a table.
+
+Nothing in an update table is ever rewritten by its stream.  Rows are only added
+to a window or customer, so the update with the highest count is the latest one,
+however often or in whatever order updates were written: see
+``current_windows`` and ``current_counts``.
 
 ``available_now=True`` processes everything landed so far and stops, which
 is how a scheduled run uses these jobs; otherwise the query keeps running
@@ -23,8 +26,6 @@ and its handle is returned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,14 +34,13 @@ from storeledger import schemas
 from storeledger.functions.dates import utc_date
 from storeledger.functions.numbers import strict_long
 from storeledger.operators.summary import SUMMARY_COLUMNS, sales_summary
-from storeledger.operators.totals import customer_bucket
 from storeledger.session import STATE_STORE, temporary
-from storeledger.sinks.tables import replace_partitions, require_table
+from storeledger.sinks.tables import append, partition_columns, replace_own_partitions, replace_partitions, require_table
 from storeledger.sources.tables import check_files
 
 
-# Number of hash buckets the per-customer counts table is partitioned by.
-COUNT_BUCKETS = 64
+#: What the history of the daily summary is partitioned by.
+HISTORY_PARTS = ["date", "batch_id"]
 
 
 def _landing_stream(spark: SparkSession, landing: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -59,14 +59,15 @@ STREAM_SETTINGS = {
 }
 
 
-def _start(spark: SparkSession, writer, available_now: bool) -> StreamingQuery:
+def _start(spark: SparkSession, writer, available_now: bool, table: str | None = None) -> StreamingQuery:
     """Start the query with ``STREAM_SETTINGS``; the caller's session is left as it was.
 
     A streaming query takes its own copy of the session settings when it
     starts, so they are set only around ``start``.
     """
     with temporary(spark, STREAM_SETTINGS):
-        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        query = writer.toTable(table) if table else writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -98,9 +99,7 @@ def _replace_touched_days(history: str, target: str, stream: str):
                 return
             # Whatever an earlier attempt at this batch has left is replaced, so
             # a half-written batch is neither lost nor counted twice.
-            spark.catalog.refreshTable(history)
-            others = spark.table(history).where(F.col("date").isin(days) & ~F.col("batch_id").eqNullSafe(tag))
-            replace_partitions(others.unionByName(rows), history, days, "date")
+            replace_own_partitions(rows, history)
             touched = spark.table(history).where(F.col("date").isin(days))
             fresh = sales_summary(touched).select(*SUMMARY_COLUMNS)
             replace_partitions(fresh, target, days, "date")
@@ -122,13 +121,15 @@ def maintain_daily_summary(
     """Keep the daily summary current as transaction files land.
 
     ``history`` is an existing table with the store_txn columns plus ``date``
-    and ``batch_id``, partitioned by ``date``.  Each day a batch touches is
+    and ``batch_id``, partitioned by these two.  Each day a batch touches is
     summarised again from all its rows ever landed, late and replayed rows
     included, and replaces that day in ``target``.  Days no batch touches
     keep their rows.
     """
     require_table(spark, target)
     require_table(spark, history)
+    if partition_columns(spark, history) != HISTORY_PARTS:
+        raise ValueError(f"{history} must be partitioned by {', '.join(HISTORY_PARTS)}")
     stream = _landing_stream(spark, landing, schemas.STORE_TXN, files_per_batch)
     stream = stream.withColumn("_file", F.col("_metadata.file_path"))
     writer = (
@@ -141,28 +142,15 @@ def maintain_daily_summary(
 # ------------------------------------------------------------------ windowed sales
 
 
-def _replace_windows(target: str, keys: Sequence[str]):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updated = batch.select(
-            F.col("window.start").alias("window_start"),
-            "vendor_id",
-            "transaction_count",
-            "total_sales",
-        ).withColumn("date", utc_date("window_start"))
-        updated = updated.persist()
-        try:
-            days = sorted(r[0] for r in updated.select("date").distinct().collect())
-            if not days:
-                return
-            current = spark.table(target).where(F.col("date").isin(days))
-            cond = [current[k].eqNullSafe(updated[k]) for k in keys]
-            kept = current.join(updated, cond, "left_anti")
-            replace_partitions(kept.unionByName(updated), target, days, "date")
-        finally:
-            updated.unpersist()
+def _append_updates(target: str, columns: dict[str, Column]):
+    return lambda batch, batch_id: append(batch.select(*(column.alias(name) for name, column in columns.items())), target)
 
-    return run
+
+def current_windows(updates: DataFrame) -> DataFrame:
+    """The latest count and total of every window and vendor in a table of updates."""
+    return updates.groupBy("window_start", "vendor_id").agg(
+        F.max_by("total_sales", "transaction_count").alias("total_sales"), F.max("transaction_count").alias("transaction_count")
+    ).select("window_start", "vendor_id", "transaction_count", "total_sales")
 
 
 def maintain_window_sales(
@@ -180,9 +168,10 @@ def maintain_window_sales(
 
     Windows are [start, start + ``window``) by transaction time, starting
     every ``slide`` (tumbling when None).  No watermark is set, so no row is
-    ever dropped for being late: a late row updates its window, and the
-    updated windows replace their rows in ``target`` (columns window_start,
-    vendor_id, transaction_count, total_sales, date; partitioned by date).
+    ever dropped for being late: a late row updates its window, and updated
+    windows are appended to ``target`` (columns window_start, vendor_id,
+    transaction_count, total_sales).  Read it with ``current_windows``, and
+    overwrite it with that result now and then, while the stream stands.
     """
     require_table(spark, target)
     stream = _landing_stream(spark, landing, schemas.STORE_TXN, files_per_batch)
@@ -195,7 +184,7 @@ def maintain_window_sales(
     )
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_replace_windows(target, ["window_start", "vendor_id"]))
+        .foreachBatch(_append_updates(target, {"window_start": F.col("window.start"), **{name: F.col(name) for name in ("vendor_id", "transaction_count", "total_sales")}}))
         .option("checkpointLocation", checkpoint)
     )
     return _start(spark, writer, available_now)
@@ -207,7 +196,7 @@ def maintain_window_sales(
 def dedup_transactions(
     spark: SparkSession,
     landing: str,
-    output: str,
+    target: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
@@ -215,45 +204,26 @@ def dedup_transactions(
     """Pass each transaction id on once, dropping replays that land later.
 
     Seen ids live in the state store in ``checkpoint``; passed rows go to the
-    Parquet folder ``output`` through the file sink, whose commit log makes
-    the output exactly-once across restarts.
+    existing table ``target`` through the file sink, whose commit log makes
+    the output exactly-once across restarts.  Nothing else may write to it.
     """
+    require_table(spark, target)
     stream = _landing_stream(spark, landing, schemas.STORE_TXN, files_per_batch)
     writer = (
         stream.dropDuplicates(["txn_id"])
         .writeStream.format("parquet")
         .outputMode("append")
-        .option("path", output)
         .option("checkpointLocation", checkpoint)
     )
-    return _start(spark, writer, available_now)
+    return _start(spark, writer, available_now, target)
 
 
 # ------------------------------------------------------------------ purchase counts
 
 
-def count_bucket(customer_id) -> Column:
-    """Hash bucket of a customer id in the counts table (NULL has its own bucket)."""
-    return customer_bucket(customer_id, COUNT_BUCKETS)
-
-
-def _replace_count_buckets(target: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updated = batch.withColumn("bucket", count_bucket(F.col("customer_id"))).persist()
-        try:
-            buckets = sorted(r[0] for r in updated.select("bucket").distinct().collect())
-            if not buckets:
-                return
-            current = spark.table(target).where(F.col("bucket").isin(buckets))
-            kept = current.join(
-                updated, current["customer_id"].eqNullSafe(updated["customer_id"]), "left_anti"
-            )
-            replace_partitions(kept.unionByName(updated), target, buckets, "bucket")
-        finally:
-            updated.unpersist()
-
-    return run
+def current_counts(updates: DataFrame) -> DataFrame:
+    """The latest number of purchases of every customer in a table of updates."""
+    return updates.groupBy("customer_id").agg(F.max("total_purchases").alias("total_purchases"))
 
 
 def maintain_purchase_counts(
@@ -266,9 +236,9 @@ def maintain_purchase_counts(
 ) -> StreamingQuery:
     """Keep per-customer counts of parsable purchases current as purchase files land.
 
-    ``target`` has columns customer_id, total_purchases and bucket and is
-    partitioned by bucket; each batch rewrites only the buckets of the
-    customers it updated.
+    Each batch appends the customers it updated to ``target`` (columns
+    customer_id and total_purchases).  Read it with ``current_counts``, and
+    overwrite it with that result now and then, while the stream stands.
     """
     require_table(spark, target)
     stream = _landing_stream(spark, landing, schemas.PURCHASES, files_per_batch)
@@ -279,7 +249,7 @@ def maintain_purchase_counts(
     )
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_replace_count_buckets(target))
+        .foreachBatch(_append_updates(target, {name: F.col(name) for name in ("customer_id", "total_purchases")}))
         .option("checkpointLocation", checkpoint)
     )
     return _start(spark, writer, available_now)

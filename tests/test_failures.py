@@ -13,7 +13,7 @@ from storeledger.functions.numbers import parse_reason, strict_long
 from storeledger.operators.sampling import stratified_sample
 from storeledger.plans.sales_lines import TIME_OF_DAY
 from storeledger.sinks import tables
-from storeledger.streaming.jobs import _replace_touched_days
+from storeledger.streaming.jobs import HISTORY_PARTS, _replace_touched_days, maintain_daily_summary
 
 
 @pytest.fixture
@@ -34,23 +34,49 @@ def test_line_breaks_are_not_part_of_a_time(spark):
     assert [row[0] for row in times.select(F.col("t").rlike(TIME_OF_DAY)).collect()] == [False, True]
 
 
-def test_old_rows_survive_a_failing_write(spark, namespace, monkeypatch):
+def test_an_overwrite_that_breaks_off_leaves_the_old_rows(spark, namespace, monkeypatch):
     table = f"{namespace}.kept"
     tables.create_table(spark, table, spark.range(1).schema)
     tables.append(spark.range(3), table)
-    replace, calls = tables._replace_all, []
+    ids = lambda: sorted(row[0] for row in spark.table(table).collect())
 
-    def broken(rows, name):
-        calls.append(name)
-        if len(calls) == 1:
-            replace(rows.limit(0), name)  # the old rows are gone by now
-            raise OSError("made up for the test")
-        replace(rows, name)
+    def broken(*_):
+        raise OSError("made up for the test")
 
-    monkeypatch.setattr(tables, "_replace_all", broken)
-    with pytest.raises(OSError):
-        tables.overwrite(spark.range(10, 20), table)
-    assert sorted(row[0] for row in spark.table(table).collect()) == [0, 1, 2]
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_switch", broken)  # all new rows are written by now
+        with pytest.raises(OSError):
+            tables.overwrite(spark.range(10, 20), table)
+    assert ids() == [0, 1, 2]
+    for _ in range(2):
+        tables.overwrite(spark.table(table).selectExpr("id + 1 as id"), table)
+        tables.append(spark.range(1), table)
+    assert ids() == [0, 1, 2, 3, 4]
+
+
+def test_a_broken_swap_of_days_is_mended_by_the_next_start(spark, namespace, scratch):
+    history, target, base = f"{namespace}.history", f"{namespace}.summary", scratch / uuid.uuid4().hex
+    tables.create_table(spark, history, schemas.TXN_HISTORY, HISTORY_PARTS)
+    tables.create_table(spark, target, schemas.SALES_SUMMARY, ["date"])
+    noon = dt.datetime(2024, 3, 5, 12, tzinfo=dt.timezone.utc)
+    # Made-up transactions of one day that land in two batches.
+    land = lambda ids: spark.createDataFrame([(k, 1, 1, 1, 1, 1.0, 1.0, noon, noon) for k in ids], schemas.STORE_TXN).coalesce(1).write.mode("append").parquet(str(base / "landing"))
+    run = lambda: maintain_daily_summary(spark, str(base / "landing"), target, history, str(base / "progress"))
+    land(range(3))
+    run()
+    land(range(3, 5))
+    run()
+    # As after a stop in the midst of the second batch: its commit, its part of the history and the day's summary are gone.
+    (base / "progress" / "commits" / "1").unlink()
+    (base / "progress" / "commits" / ".1.crc").unlink(missing_ok=True)
+    batches = [row["batch_id"] for row in spark.table(history).where("txn_id = 3").collect()]
+    spark.sql(f"ALTER TABLE {history} DROP PARTITION (date = DATE'2024-03-05', batch_id = {batches[0]})")
+    tables.delete_day(spark, target, noon.date())
+    assert spark.table(target).count() == 0
+    run()
+    spark.catalog.refreshTable(target)  # the stream writes in a session of its own
+    assert spark.table(history).count() == 5
+    assert [row["transaction_count"] for row in spark.table(target).collect()] == [5]
 
 
 def test_insert_by_position_into_a_partitioned_table(spark, namespace):
@@ -62,7 +88,7 @@ def test_insert_by_position_into_a_partitioned_table(spark, namespace):
 
 def test_half_written_batch_is_completed(spark, namespace):
     history, target = f"{namespace}.history", f"{namespace}.summary"
-    tables.create_table(spark, history, schemas.TXN_HISTORY, ["date"])
+    tables.create_table(spark, history, schemas.TXN_HISTORY, HISTORY_PARTS)
     tables.create_table(spark, target, schemas.SALES_SUMMARY, ["date"])
     # Made-up transactions of one vendor and store on one day.
     noon = dt.datetime(2024, 3, 5, 12)

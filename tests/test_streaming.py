@@ -66,7 +66,7 @@ def test_daily_summary_stream_equals_batch_summary(spark, scratch, ns):
     target = f"{ns}.summary"
     history = f"{ns}.history"
     sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
-    sinks.create_table(spark, history, schemas.TXN_HISTORY, ("date",))
+    sinks.create_table(spark, history, schemas.TXN_HISTORY, jobs.HISTORY_PARTS)
     stale = [(dt.date(2024, 3, 1), 99, 9, 1.0, 1.0, 1.0, 1, 1.0), (dt.date(2024, 2, 1), 99, 9, 1.0, 1.0, 1.0, 1, 1.0)]
     sinks.append(spark.createDataFrame(stale, schemas.SALES_SUMMARY), target)
 
@@ -86,12 +86,12 @@ def test_window_stream_updates_late_hours(spark, scratch, ns):
     base = scratch / f"stream-{uuid.uuid4().hex}"
     landing, ckpt = str(base / "landing"), str(base / "ckpt")
     target = f"{ns}.hourly"
-    sinks.create_table(spark, target, schemas.WINDOW_SALES, ("date",))
+    sinks.create_table(spark, target, schemas.WINDOW_SALES)
     land(spark, landing, FILES[:1])
     jobs.maintain_window_sales(spark, landing, target, ckpt, files_per_batch=1)
     land(spark, landing, FILES[1:])
     jobs.maintain_window_sales(spark, landing, target, ckpt, files_per_batch=1)
-    got = {(r[0], r[1]): (r[2], r[3]) for r in spark.table(target).collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in jobs.current_windows(spark.table(target)).collect()}
     nine = dt.datetime(2024, 3, 1, 9)
     assert got[(nine, 10)] == (4, 57.0)
     assert got[(dt.datetime(2024, 3, 1, 23), None)] == (1, None)
@@ -102,10 +102,10 @@ def test_sliding_windows_cover_four_starts(spark, scratch, ns):
     base = scratch / f"stream-{uuid.uuid4().hex}"
     landing, ckpt = str(base / "landing"), str(base / "ckpt")
     target = f"{ns}.sliding"
-    sinks.create_table(spark, target, schemas.WINDOW_SALES, ("date",))
+    sinks.create_table(spark, target, schemas.WINDOW_SALES)
     land(spark, landing, [FILES[1]])
     jobs.maintain_window_sales(spark, landing, target, ckpt, "1 hour", "15 minutes", True)
-    starts = sorted(r[0] for r in spark.table(target).where("vendor_id = 10").collect())
+    starts = sorted(r[0] for r in jobs.current_windows(spark.table(target)).where("vendor_id = 10").collect())
     assert starts == [
         dt.datetime(2024, 3, 2, 9, 15),
         dt.datetime(2024, 3, 2, 9, 30),
@@ -114,14 +114,15 @@ def test_sliding_windows_cover_four_starts(spark, scratch, ns):
     ]
 
 
-def test_dedup_stream_drops_replays_across_restart(spark, scratch):
+def test_dedup_stream_drops_replays_across_restart(spark, scratch, ns):
     base = scratch / f"stream-{uuid.uuid4().hex}"
-    landing, ckpt, out = str(base / "landing"), str(base / "ckpt"), str(base / "out")
+    landing, ckpt, out = str(base / "landing"), str(base / "ckpt"), f"{ns}.once"
+    sinks.create_table(spark, out, schemas.STORE_TXN)
     land(spark, landing, FILES[:2])
     jobs.dedup_transactions(spark, landing, out, ckpt)
     land(spark, landing, FILES[2:])
     jobs.dedup_transactions(spark, landing, out, ckpt)
-    ids = [r[0] for r in spark.read.parquet(out).select("txn_id").collect()]
+    ids = [r[0] for r in spark.table(out).select("txn_id").collect()]
     assert sorted(ids) == [1, 2, 3, 4, 5, 6, 7, 8]
 
 
@@ -129,7 +130,7 @@ def test_purchase_count_stream_equals_batch(spark, scratch, ns):
     base = scratch / f"stream-{uuid.uuid4().hex}"
     landing, ckpt = str(base / "landing"), str(base / "ckpt")
     target = f"{ns}.counts"
-    sinks.create_table(spark, target, schemas.PURCHASE_COUNT_BUCKETS, ("bucket",))
+    sinks.create_table(spark, target, schemas.PURCHASE_COUNTS)
     # Purchase records made up for the test, in two landed files.
     d = dt.date(2024, 1, 1)
     first = [(1, "A", "x", 1.0, "2", d), (2, None, "x", 1.0, "1", d), (3, "B", "x", 1.0, "n/a", d)]
@@ -137,7 +138,7 @@ def test_purchase_count_stream_equals_batch(spark, scratch, ns):
     for rows in (first, second):
         spark.createDataFrame(rows, schemas.PURCHASES).coalesce(1).write.mode("append").parquet(landing)
         jobs.maintain_purchase_counts(spark, landing, target, ckpt)
-    got = {(r[0], r[1]) for r in spark.table(target).select("customer_id", "total_purchases").collect()}
+    got = {(r[0], r[1]) for r in jobs.current_counts(spark.table(target)).collect()}
     assert got == {("A", 3), (None, 1), ("B", 1)}
 
 
@@ -147,7 +148,7 @@ def test_daily_summary_stream_ignores_arrival_order(spark, scratch, ns):
     target = f"{ns}.summary_reversed"
     history = f"{ns}.history_reversed"
     sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
-    sinks.create_table(spark, history, schemas.TXN_HISTORY, ("date",))
+    sinks.create_table(spark, history, schemas.TXN_HISTORY, jobs.HISTORY_PARTS)
     reversed_files = list(reversed(FILES))
     land(spark, landing, reversed_files[:1])
     jobs.maintain_daily_summary(spark, landing, target, history, ckpt)
@@ -161,7 +162,7 @@ def test_replayed_summary_batch_is_not_counted_twice(spark, ns):
     target = f"{ns}.summary_replay"
     history = f"{ns}.history_replay"
     sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
-    sinks.create_table(spark, history, schemas.TXN_HISTORY, ("date",))
+    sinks.create_table(spark, history, schemas.TXN_HISTORY, jobs.HISTORY_PARTS)
     batch = spark.createDataFrame(FILES[0], schemas.STORE_TXN)
     run = jobs._replace_touched_days(history, target, "stream")
     run(batch, 0)
@@ -177,7 +178,7 @@ def test_summary_stream_stops_on_a_file_missing_a_column(spark, scratch, ns):
     target = f"{ns}.summary_checked"
     history = f"{ns}.history_checked"
     sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
-    sinks.create_table(spark, history, schemas.TXN_HISTORY, ("date",))
+    sinks.create_table(spark, history, schemas.TXN_HISTORY, jobs.HISTORY_PARTS)
     land(spark, landing, FILES[:1])
     jobs.maintain_daily_summary(spark, landing, target, history, ckpt)
     spark.createDataFrame(FILES[1], schemas.STORE_TXN).drop("cost").coalesce(1).write.mode("append").parquet(landing)
