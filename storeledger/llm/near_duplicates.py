@@ -30,6 +30,8 @@ HASHES, CHUNK = 64, 4
 MAX_DISTANCE = 2 * (HASHES // CHUNK) - 1
 #: Texts of a bucket or group that are compared in one piece; larger ones are cut, and every two cuts compared.
 GROUP_ROWS = 4096
+#: Bits of the filter that picks the texts to compare.
+FILTER_BITS = 1 << 24
 
 _FLIP = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 _TIMES = mix(np.arange(101, HASHES + 101, dtype=np.uint64)) | np.uint64(1)
@@ -203,6 +205,18 @@ def _sets(length: int):
     return scan
 
 
+def near_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id may be among ``ids``, so that few texts are shuffled to be joined with them.
+
+    Each id sets a bit of ``FILTER_BITS``.  The bits are sent to all tasks in
+    words of 32, so their number is bounded.  More ids let more rows through.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    word, bit = F.shiftright(place, 5).alias("word"), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 32 as int))")
+    bits = ids.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    return docs.withColumn("word", word).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0).select(*docs.columns)
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 75, length: int = 5, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) per document; ``id`` must be an integer.
 
@@ -219,18 +233,22 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, length: int = 5, i
     docs = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text"))
     scanned = written(map_batches(docs, _signatures(length), "id bigint, n_shingles bigint, set_a bigint, set_b bigint, signature binary, keys array<bigint>"), "signatures")
     linkable = scanned.where("n_shingles > 0 and id is not null")
-    # Equal sets are linked through the smallest id that has them; only that one is compared.
+    # Equal sets are named by the smallest id that has them; only that one is compared.
     same = written(linkable.groupBy("set_a", "set_b").agg(F.min("id").alias("first")), "equal-sets")
-    copies = linkable.select("id", "set_a", "set_b").join(same, ["set_a", "set_b"]).where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    firsts = written(linkable.select("id", "set_a", "set_b").join(same, ["set_a", "set_b"]).select("id", "first").distinct(), "first-ids")
     unique = linkable.join(same.select(F.col("first").alias("id"), "set_a", "set_b"), ["id", "set_a", "set_b"], "left_semi")
     keys = unique.select(F.explode("keys").alias("key"), "id").repartition("key").sortWithinPartitions("key")
     shared = map_batches(keys, _shared_keys, "key bigint, id bigint")
     buckets = in_cuts(written(shared.join(unique.select("id", "signature"), "id"), "buckets"), "key")
     tied = map_batches(buckets.select("key", "cut", "id", "signature").repartition("key", "cut").sortWithinPartitions("key", "cut"), _tie_signatures, "a bigint, b bigint")
     groups = connected_components(tied).select("id", F.col("component").alias("key"))
-    texts = docs.join(groups, "id").select("key", "id", "text")
+    texts = near_ids(docs, groups).join(groups, "id").select("key", "id", "text")
     sets = written(map_batches(texts, _sets(length), "key bigint, id bigint, shingles array<bigint>"), "shingle-sets")
     cuts = in_cuts(sets, "key").select("key", "cut", "id", "shingles").repartition("key", "cut").sortWithinPartitions("key", "cut")
     links = map_batches(cuts, _confirm(percent), "a bigint, b bigint")
-    components = connected_components(links.unionAll(copies)).withColumnRenamed("component", "component_id")
+    # An id with several texts ties their sets together.
+    named = firsts.groupBy("id").agg(F.min("first").alias("first"))
+    repeated = firsts.join(named.withColumnRenamed("first", "a"), "id").where("first != a").select("a", F.col("first").alias("b"))
+    components = connected_components(links.unionAll(repeated)).select(F.col("id").alias("first"), F.col("component").alias("component_id"))
+    components = named.join(components, "first", "left").select("id", F.coalesce("component_id", "first").alias("component_id"))
     return scanned.select("id", "n_shingles").join(components, "id", "left").select(F.col("id").alias(id), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
