@@ -1,10 +1,12 @@
-"""Queries that relate purchase records to one another: refunds to sales, products to products."""
+"""Queries that relate purchase records to one another and to transactions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeledger.functions.dates import utc_date
+from storeledger.plans import sqltext as sql
 from storeledger.plans.purchases import purchases_dedup
 from storeledger.sources.tables import load
 
@@ -82,3 +84,36 @@ WITH b AS (SELECT DISTINCT customer_id, date, product_id FROM purchases
 SELECT r.product_id, companion_id, companion_rank, baskets_together, baskets, baskets_together / baskets AS share
 FROM r JOIN t ON r.product_id = t.product_id WHERE companion_rank <= 5
 """
+
+
+def _numbered(rows: DataFrame, keys: list[str], id: str) -> DataFrame:
+    """``rows`` with their place by ``id`` among those equal in ``keys``; rows with a NULL key stand alone."""
+    alone = F.when(F.greatest(*(F.col(key).isNull() for key in keys)), F.col(id))
+    return rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys, alone).orderBy(id)))
+
+
+def customer_sales_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase with the store transaction that recorded it.
+
+    They agree in store (the shopper's home store), day and amount.  Where
+    several do, the n-th purchase gets the n-th transaction, so both sides are
+    numbered and joined one to one.
+    """
+    keys = ["location_id", "date", "revenue"]
+    homes = load(spark, folder, "shoppers").select("customer_id", "location_id")
+    bought = purchases_dedup(spark, folder).join(homes, "customer_id", "left")
+    columns = ["txn_id", "division_id", "vendor_id", "class_id", "transaction_time"]
+    txn = load(spark, folder, "store_txn").distinct().select("location_id", utc_date("transaction_time").alias("date"), F.col("sales").alias("revenue"), *columns)
+    linked = _numbered(bought, keys, "purchase_id").join(_numbered(txn.dropna(subset=keys), keys, "txn_id"), [*keys, "place"], "left")
+    return linked.select("purchase_id", "customer_id", "product_id", "date", "revenue", "location_id", *columns)
+
+
+CUSTOMER_SALES_LINK_SQL = f"""
+WITH p AS (SELECT b.*, location_id, ROW_NUMBER() OVER (PARTITION BY location_id, date, revenue ORDER BY purchase_id) AS k
+           FROM (SELECT DISTINCT * FROM purchases) b LEFT JOIN shoppers s ON b.customer_id = s.customer_id),
+     u AS (SELECT DISTINCT *, {sql.utc_date("transaction_time")} AS day FROM store_txn),
+     t AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY location_id, day, sales ORDER BY txn_id) AS k FROM u)
+SELECT purchase_id, customer_id, product_id, date, revenue, p.location_id, txn_id, division_id, vendor_id, class_id,
+       transaction_time
+FROM p LEFT JOIN t ON p.location_id = t.location_id AND p.date = t.day AND p.revenue = t.sales AND p.k = t.k
+"""

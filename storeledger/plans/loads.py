@@ -10,6 +10,7 @@ earlier days are never rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +95,35 @@ def complete_customer_master(master: str, *sources: DataFrame) -> None:
         append(new, master)
 
 
+def inactive_customers(master: DataFrame, purchases: DataFrame, totals_rows: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Customers last seen before ``cutoff``, with their number of rows in each table."""
+    rows = []
+    for name, df, date in (("master_rows", master, F.lit(None)), ("purchase_rows", purchases, F.col("date")), ("total_rows", totals_rows, F.col("last_purchase_date"))):
+        counts = [F.lit(int(name == other)).cast("bigint").alias(other) for other in ("master_rows", "purchase_rows", "total_rows")]
+        rows.append(df.select(canonical_code("customer_id").alias("customer_id"), date.cast("date").alias("last_seen"), *counts))
+    seen = reduce(DataFrame.unionAll, rows).where("customer_id != ''").groupBy("customer_id")
+    return seen.agg(F.max("last_seen").alias("last_seen"), *(F.sum(name).alias(name) for name in ("master_rows", "purchase_rows", "total_rows"))).where(F.col("last_seen") < F.lit(cutoff))
+
+
+def erase_customers(spark: SparkSession, master: str, purchases: str, totals_table: str, report: str, cutoff: dt.date) -> None:
+    """Erase every customer not seen since ``cutoff`` from the three stored tables, and report it.
+
+    ``report`` is an existing table (``schemas.ERASURES``), empty for each new
+    erasure.  It is filled before any row goes.  If the run breaks off, repeat it
+    with the same report: whoever is listed there is erased, whatever is left of
+    their rows.  Each table changes in one step.  Rows without an id stay.  Folders
+    with the erased rows stay beside the tables until you remove them.
+    """
+    for table in (master, purchases, totals_table, report):
+        require_table(spark, table)
+    if spark.table(report).isEmpty():
+        overwrite(inactive_customers(spark.table(master), spark.table(purchases), spark.table(totals_table), cutoff), report)
+    erased = spark.table(report).select(F.col("customer_id").alias("_erased"))
+    for table in (master, purchases, totals_table):
+        rows = spark.table(table)
+        overwrite(rows.join(erased, canonical_code("customer_id") == F.col("_erased"), "left_anti"), table)
+
+
 def ingest_transactions(spark: SparkSession, landing: str, table: str, quarantine: str) -> None:
     """Load landed transaction files into the day-partitioned transaction table.
 

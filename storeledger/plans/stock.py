@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.numbers import strict_long
@@ -196,3 +196,48 @@ SELECT a.product_id, a.location_id AS from_location_id, b.location_id AS to_loca
 FROM l a JOIN l b ON a.product_id = b.product_id AND a.extra > 0 AND b.extra < 0
  AND a.hi - ABS(a.extra) < b.hi AND b.hi - ABS(b.extra) < a.hi
 """
+
+
+# ------------------------------------------------------------------ replay of demand
+
+
+def _one_day(state: Column, day: Column, lead: int) -> Column:
+    """The state of a product's stock after one more day."""
+    arrived = (state["due"] == day["date"]).cast("int")
+    held = state["stock"] + F.when(arrived == 1, state["ordered"]).otherwise(0)
+    left = F.greatest(held - day["demand"], F.lit(0))
+    wanted = 2 * state["level"] - left
+    orders = (left <= state["level"]) & (state["due"].isNull() | (arrived == 1)) & (wanted > 0)
+    units = F.when(orders, wanted).otherwise(state["ordered"])
+    due = F.when(orders, F.date_add(day["date"], lead)).when(arrived == 1, F.lit(None)).otherwise(state["due"])
+    exact = lambda value: value.cast("decimal(38,0)")
+    return F.struct(
+        exact(left).alias("stock"), state["level"].alias("level"), exact(units).alias("ordered"), due.cast("date").alias("due"),
+        (state["short"] + (day["demand"] > held).cast("bigint")).alias("short"), (state["orders"] + orders.cast("bigint")).alias("orders"),
+    )
+
+
+def simulate_reorders(stock: DataFrame, purchases: DataFrame, lead: int = 7) -> DataFrame:
+    """(product_id, days_short, orders, final_stock) after all days of ``purchases``, with reordering.
+
+    A product's days are folded one after another: an order placed ``lead`` days
+    ago arrives, demand is served as far as stock lasts, and once stock is at the
+    reorder level, an order fills it up to twice that level, unless one is open.
+    """
+    first, last = purchases.agg(F.min("date"), F.max("date")).first()
+    once = purchases.distinct().withColumn("units", strict_long("units_sold")).where("units > 0")
+    demand = once.groupBy("product_id", "date").agg(F.sum(F.col("units").cast("decimal(38,0)")).alias("demand")).where("date is not null")
+    by_product = demand.groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct("date", "demand"))).alias("demands")).withColumnRenamed("product_id", "name")
+    total = lambda name: F.coalesce(F.sum(F.col(name).cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)")
+    products = stock.groupBy("product_id").agg(F.greatest(total("quantity_in_stock"), F.lit(0)).cast("decimal(38,0)").alias("stock"), total("reorder_level").alias("level"))
+    start = F.struct("stock", "level", F.lit(0).cast("decimal(38,0)").alias("ordered"), F.lit(None).cast("date").alias("due"), F.lit(0).cast("bigint").alias("short"), F.lit(0).cast("bigint").alias("orders"))
+    dates = F.array().cast("array<date>") if first is None else F.sequence(F.lit(first), F.lit(last))
+    demand_on = lambda date: F.coalesce(F.try_element_at("demands", date), F.lit(0)).cast("decimal(38,0)")
+    days = F.transform(dates, lambda date: F.struct(date.alias("date"), demand_on(date).alias("demand")))
+    after = products.join(by_product, F.col("product_id").cast("string") == F.col("name"), "left").select("product_id", F.aggregate(days, start, lambda state, day: _one_day(state, day, lead)).alias("end"))
+    return after.select("product_id", F.col("end.short").alias("days_short"), "end.orders", F.col("end.stock").cast("bigint").alias("final_stock"))
+
+
+def reorder_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products run short if the recorded purchases meet today's stock and reorder levels."""
+    return simulate_reorders(_stock(spark, folder), load(spark, folder, "purchases"))

@@ -540,3 +540,41 @@ SELECT date, n AS transaction_count, s AS total_sales, wn AS count_week_before,
        COALESCE(nr >= 1.5, false) OR COALESCE(sr >= 1.5, false) OR COALESCE((n = 0) <> (wn = 0), false) AS flagged
 FROM w
 """
+
+
+# ------------------------------------------------------------------ completed and linked rows
+
+
+def txn_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction, with a missing division or cost taken from the vendor's other transactions.
+
+    The division is the vendor's most frequent one; the cost is the sale amount
+    times what the vendor's sales cost on average.  Both come from one small
+    aggregate per vendor and division.
+    """
+    once = _txn(spark, folder).distinct()
+    both = F.col("cost").isNotNull() & F.col("sales").isNotNull()
+    groups = once.where(F.col("vendor_id").isNotNull()).groupBy("vendor_id", "division_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(both, F.col("cost"))).alias("cost"), F.sum(F.when(both, F.abs("sales"))).alias("sales")
+    )
+    most = F.min(F.when(F.col("division_id").isNotNull(), F.struct(-F.col("n"), "division_id")))
+    rate = F.when(F.sum("sales") > 0, F.sum("cost") / F.sum("sales"))
+    vendors = groups.groupBy("vendor_id").agg(most["division_id"].alias("usual_division"), rate.alias("cost_rate"))
+    filled = {"division_id": F.col("usual_division"), "cost": F.abs("sales") * F.col("cost_rate")}
+    new = {name: F.coalesce(name, value).alias(name) for name, value in filled.items()}
+    flags = [(F.col(name).isNull() & value.isNotNull()).alias(f"{name.removesuffix('_id')}_filled") for name, value in filled.items()]
+    return once.join(vendors, "vendor_id", "left").select(*(new.get(name, F.col(name)) for name in once.columns), *flags)
+
+
+TXN_GAP_FILL_SQL = """
+WITH t AS (SELECT DISTINCT * FROM store_txn),
+     d AS (SELECT vendor_id, division_id, ROW_NUMBER() OVER (PARTITION BY vendor_id ORDER BY COUNT(*) DESC, division_id) AS k
+           FROM t WHERE vendor_id IS NOT NULL AND division_id IS NOT NULL GROUP BY 1, 2),
+     c AS (SELECT vendor_id, SUM(cost) / NULLIF(SUM(ABS(sales)), 0) AS rate
+           FROM t WHERE vendor_id IS NOT NULL AND cost IS NOT NULL AND sales IS NOT NULL GROUP BY 1)
+SELECT txn_id, COALESCE(t.division_id, d.division_id) AS division_id, t.vendor_id, class_id, location_id,
+       COALESCE(cost, ABS(sales) * rate) AS cost, sales, transaction_time, landed_at,
+       t.division_id IS NULL AND d.division_id IS NOT NULL AS division_filled,
+       cost IS NULL AND ABS(sales) * rate IS NOT NULL AS cost_filled
+FROM t LEFT JOIN d ON t.vendor_id = d.vendor_id AND k = 1 LEFT JOIN c ON t.vendor_id = c.vendor_id
+"""

@@ -26,7 +26,7 @@ and its handle is returned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +35,7 @@ from storeledger.functions.dates import utc_date
 from storeledger.functions.numbers import strict_long
 from storeledger.operators.summary import SUMMARY_COLUMNS, sales_summary
 from storeledger.session import STATE_STORE, temporary
-from storeledger.sinks.tables import append, partition_columns, replace_own_partitions, replace_partitions, require_table
+from storeledger.sinks.tables import append, overwrite, partition_columns, replace_own_partitions, replace_partitions, require_table
 from storeledger.sources.tables import check_files
 
 
@@ -253,3 +253,56 @@ def maintain_purchase_counts(
         .option("checkpointLocation", checkpoint)
     )
     return _start(spark, writer, available_now)
+
+
+# ------------------------------------------------------------------ store sessions
+
+
+def joined_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions made of ``pieces`` (columns of ``schemas.STORE_SESSIONS``) that lie at most the gap apart.
+
+    Pieces that open in one stretch as long as the gap belong together, so they
+    are aggregated first; a store has only a few such stretches a day to walk.
+    """
+    gap = gap_seconds * 1_000_000
+    totals = [F.min("opened_at").alias("opened_at"), F.max("closed_at").alias("closed_at"), F.sum("transaction_count").alias("transaction_count"), F.sum("total_sales").alias("total_sales")]
+    stretches = pieces.groupBy("location_id", F.floor(F.unix_micros("opened_at") / gap).alias("stretch")).agg(*totals)
+    by_time = Window.partitionBy("location_id").orderBy("opened_at")
+    closed = F.max("closed_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.unix_micros("opened_at") - F.unix_micros(closed) > gap, F.lit(True)).cast("int")
+    numbered = stretches.withColumn("opens", opens).withColumn("session", F.sum("opens").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("location_id", "session").agg(*totals).drop("session")
+
+
+def maintain_store_sessions(
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    pieces: str,
+    checkpoint: str,
+    gap_seconds: int = 7200,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep each store's trading sessions current as transaction files land.
+
+    A session is a longest run of a store's transactions without a pause of more
+    than ``gap_seconds``.  Each batch leaves its own sessions in a part of
+    ``pieces`` (``schemas.SESSION_PIECES``, partitioned by batch_id), and
+    ``target`` is overwritten with what all pieces make together.  A late row so
+    extends or joins sessions, and a batch that is delivered again replaces
+    itself.  Replays of a transaction are dropped against all ids seen before.
+    """
+    require_table(spark, target)
+    if partition_columns(spark, pieces) != ["batch_id"]:
+        raise ValueError(f"{pieces} must be partitioned by batch_id")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        time, one = F.col("transaction_time"), F.lit(1).cast("bigint")
+        single = batch.select("location_id", time.alias("opened_at"), time.alias("closed_at"), one.alias("transaction_count"), F.col("sales").alias("total_sales"))
+        replace_own_partitions(joined_sessions(single, gap_seconds).withColumn("batch_id", F.xxhash64(F.lit(checkpoint), F.lit(batch_id))), pieces)
+        overwrite(joined_sessions(batch.sparkSession.table(pieces), gap_seconds), target)
+
+    rows = _landing_stream(spark, landing, schemas.STORE_TXN, files_per_batch).dropna(subset=["location_id", "transaction_time"])
+    writer = rows.dropDuplicates(["txn_id"]).writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    return _start(spark, writer, available_now)

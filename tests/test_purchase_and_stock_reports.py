@@ -48,6 +48,7 @@ CASES = [
     (K.stock_transfer_plan, K.STOCK_TRANSFER_PLAN_SQL),
     (L.promotion_effect, L.PROMOTION_EFFECT_SQL),
     (B.refund_matches, B.REFUND_MATCHES_SQL),
+    (B.customer_sales_link, B.CUSTOMER_SALES_LINK_SQL),
     (B.products_bought_together, B.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 

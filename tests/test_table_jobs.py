@@ -12,7 +12,7 @@ import pytest
 from storeledger import schemas
 from storeledger.operators.summary import SUMMARY_COLUMNS, sales_summary
 from storeledger.plans import baskets, loads, nightly, transfer
-from storeledger.plans.stock import transfer_plan
+from storeledger.plans.stock import simulate_reorders, transfer_plan
 from storeledger.sinks import tables
 from tests.oracle import assert_same
 
@@ -119,3 +119,55 @@ def test_transfer_plan_is_greedy(spark):
     odd = [(50, 1, 9, 1), (50, 1, 9, 1), (50, 2, 0, 5), (51, 1, None, 5), (51, 2, 9, 1), (52, 1, 2**62, -(2**62)), (52, 2, 0, 7)]
     plan = transfer_plan(spark.createDataFrame(stock + odd, schemas.STOCK_LEVELS))
     assert rows_of(plan) == Counter(greedy(stock)) + Counter([(52, 1, 2, 7)])
+
+
+def test_an_erasure_that_breaks_off_is_completed(spark, namespace, monkeypatch):
+    names = {"master": schemas.SHOPPERS, "bought": schemas.PURCHASES, "totals": schemas.BUYING_PATTERNS, "report": schemas.ERASURES}
+    for name, schema in names.items():
+        tables.create_table(spark, f"{namespace}.{name}", schema)
+    old, new = dt.date(2024, 1, 1), dt.date(2024, 5, 1)
+    # Made-up customers: one was seen long ago, one lately, one never.
+    rows = [[("C1", 1, "F", 1), ("C2", 1, "F", 1), ("C3", 1, "F", 1)], [(1, " c1", "p", 1.0, "1", old), (2, "C2", "p", 1.0, "1", new), (3, None, "p", 1.0, "1", old)], [("C1", "p", 1, 1.0, None), ("c2", "p", 1, 1.0, old)]]
+    for (name, schema), some in zip(names.items(), rows):
+        tables.append(spark.createDataFrame(some, schema), f"{namespace}.{name}")
+    run = lambda: loads.erase_customers(spark, *(f"{namespace}.{name}" for name in names), dt.date(2024, 4, 1))
+    overwrite = loads.overwrite
+
+    def broken(df, table):
+        if table.endswith("totals"):
+            raise OSError("made up for the test")
+        overwrite(df, table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "overwrite", broken)
+        with pytest.raises(OSError):
+            run()
+    for _ in range(2):
+        run()
+        ids = [sorted(str(row["customer_id"]) for row in spark.table(f"{namespace}.{name}").collect()) for name in names]
+        assert ids == [["C2", "C3"], ["C2", "None"], ["c2"], ["C1"]]
+        assert tuple(spark.table(f"{namespace}.report").first()) == ("C1", old, 1, 1, 1)
+
+
+def replayed(start, level, demands, lead):
+    stock, due, short, orders = max(start, 0), None, 0, 0
+    for day, demand in enumerate(demands):
+        if due and due[0] == day:
+            stock, due = stock + due[1], None
+        short += demand > stock
+        stock = max(0, stock - demand)
+        if stock <= level and not due and 2 * level - stock > 0:
+            orders, due = orders + 1, (day + lead, 2 * level - stock)
+    return short, orders, stock
+
+
+def test_reorders_equal_a_plain_replay(spark):
+    random.seed(4)
+    days, products = 40, range(1, 30)
+    demands = {product: [random.choice([0, 0, random.randint(1, 15)]) for _ in range(days)] for product in products}
+    levels = {product: (random.randint(-5, 60), random.randint(0, 30)) for product in products}
+    bought = [(product * 100 + day, "C1", str(product), 1.0, f"+{units}", dt.date(2024, 1, 1) + dt.timedelta(day)) for product in products for day, units in enumerate(demands[product])]
+    odd = [(9001, "C1", "1", 1.0, "-5", dt.date(2024, 1, 1)), (9002, "C1", "01", 1.0, "500", dt.date(2024, 1, 1)), (9003, "C1", "1", 1.0, "5", None), bought[5]]
+    stock = [(product, 1, *levels[product]) for product in products] + [(1, 2, None, None), (99, 1, None, None)]
+    found = rows_of(simulate_reorders(spark.createDataFrame(stock, schemas.STOCK_LEVELS), spark.createDataFrame(bought + odd, schemas.PURCHASES)))
+    assert found == Counter([(product, *replayed(*levels[product], demands[product], 7)) for product in products]) + Counter([(99, 0, 0, 0)])

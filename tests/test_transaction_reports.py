@@ -32,6 +32,7 @@ CASES = [
     (S.summary_vendor_totals, S.SUMMARY_VENDOR_TOTALS_SQL),
     (S.summary_reconcile, S.SUMMARY_RECONCILE_SQL),
     (T.daily_sales_restatements, T.DAILY_SALES_RESTATEMENTS_SQL),
+    (T.txn_gap_fill, T.TXN_GAP_FILL_SQL),
     (T.daily_interval_check, T.DAILY_INTERVAL_CHECK_SQL),
 ]
 
