@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.dates import week_start
 from storeledger.operators.summary import SUMMARY_COLUMNS, filter_days, sales_summary
-from storeledger.sinks.tables import delete_day, replace_days
+from storeledger.sinks.tables import checkpointed, delete_day, replace_days
 from storeledger.sources.tables import load
 
 
@@ -124,8 +124,11 @@ def summary_reconcile(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("transaction_time") >= F.timestamp_micros(F.lit(begin)))
         & (F.col("transaction_time") < F.timestamp_micros(F.lit(end)))
     )
-    fresh = sales_summary(in_scope).join(prior.select("date").distinct(), "date", "left_semi").select(
-        "date", "vendor_id", "location_id", "total_sales", "transaction_count"
+    # Written once, since both its rows and its days are read below.
+    fresh = checkpointed(
+        sales_summary(in_scope)
+        .join(prior.select("date").distinct(), "date", "left_semi")
+        .select("date", "vendor_id", "location_id", "total_sales", "transaction_count")
     )
     fresh_days = fresh.select("date").distinct()
     stored = prior.join(fresh_days, "date", "left_semi").select(

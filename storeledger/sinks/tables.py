@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
@@ -53,8 +54,15 @@ def table_columns(spark: SparkSession, table: str) -> list[T.StructField]:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; it must be set."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on one machine gets a temporary folder, and
+    a cluster an error.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
+        root = tempfile.mkdtemp()
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster; "
