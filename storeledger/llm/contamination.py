@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storeledger.llm.scratch import map_batches, written
 from storeledger.llm.textscan import ALPHANUMERIC, FOLD, PIECE_BYTES, Words, find_words, sliced, string_buffer
@@ -135,13 +136,13 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, length: int = 13, id:
         names, texts = (pa.concat_arrays(table[column].chunks) if len(table) else pa.array([], table.schema.field(column).type) for column in ("item", "text"))
         shared = spark.sparkContext.broadcast((test_suffixes(texts, length), names))
         last = part == parts - 1
-        found = _searched(found, shared, length, f"id {docs.schema[id].dataType.simpleString()}, matches {spans}, items array<{item_kind}>, {'n_words bigint' if last else 'text string'}")
+        found = _searched(found, shared, length, found.select("id", "matches", "items", F.lit(0).cast("bigint").alias("n_words") if last else "text").schema)
         found = found if last else written(found, "searched")
     hits = F.aggregate("matches", F.lit(0).cast("bigint"), lambda total, x: total + x["last"] - x["first"])
     return found.select(F.col("id").alias(id), "n_words", hits.alias("n_hit"), "matches", F.array_sort(F.array_distinct("items")).alias("items"))
 
 
-def _searched(docs: DataFrame, shared: Broadcast, length: int, schema: str) -> DataFrame:
+def _searched(docs: DataFrame, shared: Broadcast, length: int, schema: StructType) -> DataFrame:
     """The documents with the matches and items of one part of the tests added."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +167,7 @@ def _searched(docs: DataFrame, shared: Broadcast, length: int, schema: str) -> D
                 "matches": pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([pa.array((edge - starts[owner]).astype(np.int32)) for edge in (first, last)], ["first", "last"])),
                 "items": pa.array(added, pa.list_(names.type)),
             }
-            rest = batch.column("text") if "text string" in schema else pa.array(np.bincount(words.row, minlength=rows).astype(np.int64))
-            yield pa.record_batch([*columns.values(), rest], [*columns, "text" if "text string" in schema else "n_words"])
+            rest = batch.column("text") if "text" in schema.names else pa.array(np.bincount(words.row, minlength=rows).astype(np.int64))
+            yield pa.record_batch([*columns.values(), rest], [*columns, schema.names[-1]])
 
     return map_batches(docs, scan, schema)

@@ -155,16 +155,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 else:
                     parts.append([piece["round"], piece["first"], piece["first"] + piece["n_words"]])
             texts.append("\n".join(data[words.start[starts[row] + a] : words.end[starts[row] + b - 1]].tobytes().decode() for _, a, b in parts))
-        yield pa.record_batch([*(pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in batch.schema.names if name != "pieces")], [name for name in batch.schema.names if name != "pieces"])
+        yield pa.record_batch({"text": pa.array(texts, pa.string()), "others": batch.column("others")})
 
 
 def mixed_documents(docs: DataFrame, pieces: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents as the mix takes them: each text holds its taken words, as often as they are taken.
 
     Documents of which nothing is taken are left out.  Other columns stay as
-    they are; ids must be unique.
+    they are, whatever their names; ids must be unique.
     """
-    taken = pieces.groupBy(id).agg(F.array_sort(F.collect_list(F.struct("round", "first", "n_words"))).alias("pieces"))
-    joined = docs.withColumnRenamed(text, "text").join(taken, id).select(*("text" if name == text else name for name in docs.columns), "pieces")
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in joined.drop("pieces").schema)
-    return map_batches(joined, _cut, schema).withColumnRenamed("text", text)
+    taken = pieces.groupBy(F.col(id).alias("id")).agg(F.array_sort(F.collect_list(F.struct("round", "first", "n_words"))).alias("pieces"))
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text)).alias("others")
+    joined = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), others).join(taken, "id").select("text", "others", "pieces")
+    mixed = map_batches(joined, _cut, joined.drop("pieces").schema)
+    return mixed.select(*(F.col("text").alias(text) if name == text else F.col(f"others.`{name}`") for name in docs.columns))

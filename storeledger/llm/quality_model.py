@@ -6,8 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from storeledger.llm.boosting import Trees, fit_trees
 from storeledger.llm.scratch import map_batches
@@ -53,13 +55,18 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000
 def score_quality(docs: DataFrame, model: Trees, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, score): the chance that a text is of good quality, for NULL and empty texts too.
 
-    Repeated rows are scored one by one; other columns are ignored.
+    Repeated rows are scored one by one; other columns are ignored.  To keep
+    whole rows, give a struct as ``id`` and its field as ``text``, such as
+    "row" and "row.text": the tasks then get each text once.
     """
+    inner = text.removeprefix(f"{id}.") if text.startswith(f"{id}.") else None
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if inner:
+            batches = (pa.record_batch([batch.column("id"), pc.struct_field(batch.column("id"), inner)], ["id", "text"]) for batch in batches)
         for batch in sliced(batches, "text", PIECE_BYTES):
             yield pa.record_batch({"id": batch.column("id"), "score": shared.value.probability(features(batch.column("text")))})
 
-    docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return map_batches(docs, scan, f"id {docs.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id)
+    docs = docs.select(F.col(id).alias("id"), *([] if inner else [F.col(text).alias("text")]))
+    return map_batches(docs, scan, StructType([docs.schema["id"], StructField("score", DoubleType())])).withColumnRenamed("id", id)
