@@ -4,8 +4,9 @@
 the folder.  Between stages the documents lie as Parquet below
 ``spark.checkpoint.dir``, so a later stage never repeats an earlier one.
 
-Ids may be missing or repeat: rows are told apart by a number that the first
-stage gives them, and later by id and text, never by the id alone.
+Ids may be missing or repeat, and the documents may have any further columns:
+each stage carries whole rows along as one column, and tells them apart by a
+number or by id and text, never by the id alone.
 """
 
 from __future__ import annotations
@@ -17,10 +18,6 @@ from storeledger.llm import contamination, mixing, near_duplicates, quality_mode
 from storeledger.llm.scratch import shared_folder, written
 from storeledger.llm.tokenizers import tokenizer_file
 
-#: Numbers the rows from the first stage, which writes it, to the search for near-duplicates.
-ROW_NUMBER = "row_number"
-
-
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Each row as one column beside its text, to be carried along under the name of an id."""
     return docs.select(F.struct("*").alias("row"), "text")
@@ -29,16 +26,18 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject; it learns from all labels of these documents."""
     model = quality_model.fit_quality_model(docs, reports.read_table(spark, sf_dir, "labels"))
-    good = quality_model.score_quality(_whole_rows(docs), model, id="row").where(F.col("score") >= reports.GOOD_QUALITY)
-    return good.select("row.*", F.monotonically_increasing_id().alias(ROW_NUMBER))
+    rows = docs.select(F.struct("*").alias("row"))
+    return quality_model.score_quality(rows, model, id="row", text="row.text").where(F.col("score") >= reports.GOOD_QUALITY).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates; one without an id only if none has any."""
-    groups = near_duplicates.group_near_duplicates(docs, id=ROW_NUMBER)
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"), ROW_NUMBER)
-    first = docs.select(ROW_NUMBER, rank.alias("rank")).join(groups, ROW_NUMBER).groupBy("component_id").agg(F.min("rank").alias("rank"))
-    return docs.join(first.select(f"rank.{ROW_NUMBER}"), ROW_NUMBER, "left_semi").drop(ROW_NUMBER)
+    # Written, so that every later read finds the same number at a row.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    groups = near_duplicates.group_near_duplicates(rows.select("number", "row.text"), id="number")
+    rank = F.struct(F.col("row.doc_id").isNull().alias("no_id"), "row.doc_id", F.xxhash64("row.text").alias("text_hash"), "number")
+    first = rows.select("number", rank.alias("rank")).join(groups, "number").groupBy("component_id").agg(F.min("rank").alias("rank"))
+    return rows.join(first.select("rank.number"), "number", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +52,11 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     No two documents with words share both id and text here, since copies are
     near-duplicates.  A key made of both gives the same mix however the rows lie.
     """
-    keyed = docs.withColumn("key", F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text")))
+    key = F.concat_ws(" ", F.col("doc_id").cast("string"), F.md5("text")).alias("key")
+    keyed = docs.select(key, "text", "source", F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text")).alias("row"))
     _, pieces = mixing.mix_sources(keyed, id="key")
-    return mixing.mixed_documents(keyed, pieces, id="key").withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    own = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint").alias("n_chars")}
+    return mixing.mixed_documents(keyed, pieces, id="key").select(*(own.get(name, F.col(f"row.`{name}`")) for name in docs.columns))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
