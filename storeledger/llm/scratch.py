@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from storeledger.session import ship_package
+from storeledger.session import ship_package, temporary
 
 
 def map_batches(df: DataFrame, scan: Callable, schema: str | StructType) -> DataFrame:
@@ -36,9 +36,15 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/llm/{purpose}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """The same rows, written as Parquet and read back, so that no lineage remains."""
+def written(df: DataFrame, purpose: str, idle_seconds: int = 0) -> DataFrame:
+    """The same rows, written as Parquet and read back, so that no lineage remains.
+
+    A Python worker that returns nothing for ``idle_seconds`` is ended and its
+    task run again; 0 waits for ever.  Give more than any batch can take.
+    """
     spark = df.sparkSession
     path = shared_folder(spark, purpose)
-    df.write.parquet(path)
+    limits = {"idleTimeoutSeconds": str(idle_seconds), "killOnIdleTimeout": "true"} if idle_seconds else {}
+    with temporary(spark, {f"spark.sql.execution.pyspark.udf.{name}": value for name, value in limits.items()}):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
