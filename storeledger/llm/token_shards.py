@@ -27,6 +27,8 @@ from storeledger.llm.wavelet import WaveletMatrix
 SHARD_TOKENS = 1 << 20
 #: Distinct words whose ids a worker remembers.
 REMEMBERED_WORDS = 700_000
+#: New words that the tokenizer gets as one text.
+JOINED_WORDS = 1000
 
 _SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 _WORD_START = re.compile(r" (?=\S)")
@@ -45,6 +47,8 @@ class _Encoder:
         self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.begins = np.zeros(self.tokenizer.get_vocab_size(), bool)  # per id, whether it begins with a space, which the vocabulary writes as \u0120
+        self.begins[[id for token, id in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array(self.kind, found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -57,10 +61,23 @@ class _Encoder:
         parts[0] = " " + parts[0]
         return parts
 
+    def _new(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words, many at once: in a text of words without spaces, each id with a space begins the next word."""
+        plain = [word for word in words if word and " " not in word and not word[0].isspace()]
+        groups = [plain[k : k + JOINED_WORDS] for k in range(0, len(plain), JOINED_WORDS)]
+        found: dict[str, bytes] = {}
+        for group, ids in zip(groups, self._whole(["".join([" " + word for word in group]) for group in groups])):
+            width = array(self.kind).itemsize
+            starts = (np.flatnonzero(self.begins[np.frombuffer(ids, self.kind)]) * width).tolist()
+            if len(starts) == len(group):
+                found.update(zip(group, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)]))))
+        rest = [word for word in words if word not in found]
+        return found | dict(zip(rest, self._whole([word[1:] if word[:1] == " " else " " + word for word in rest])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self._parts(text) for text in texts]
         new = list(set().union(*cut).difference(self.known))
-        found = dict(zip(new, self._whole([word[1:] if word[:1] == " " else " " + word for word in new])))
+        found = self._new(new)
         if len(self.known) + len(found) <= REMEMBERED_WORDS:
             self.known.update(found)
             found = {}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storeledger.llm import contamination, language_model, line_dedup, mixing, near_duplicates, privacy, quality_model, quality_rules, reports, token_counts, token_shards, tokenizers
 from storeledger.llm.scratch import shared_folder
+from storeledger.llm.wavelet import WaveletMatrix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words int, word string"
@@ -71,6 +72,25 @@ def test_word_by_word_encoding(text):
     assert np.frombuffer(encoder.encode([text])[0], encoder.kind).tolist() == tokenizers.load(content).encode(text, add_special_tokens=False).ids
 
 
+def test_many_new_words_are_encoded_as_within_their_texts():
+    encoder = token_shards._Encoder(tokenizers.tokenizer_file("byte_bpe_50k.json"))
+    # Made up: more distinct words than are joined at once, some with white space of other kinds inside.
+    rng = np.random.default_rng(1)
+    texts = [" ".join("".join(rng.choice(list("abé漢1',\n\t\u3000\u0120"), 6)) for _ in range(60)) for _ in range(50)]
+    assert encoder.encode(texts) == encoder._whole(texts)
+
+
+@pytest.mark.parametrize("ids", [[], [7], [7, 7, 7], np.random.default_rng(2).integers(0, 90, 1003) ** 2])
+def test_wavelet_matrix_answers_in_place(ids):
+    ids = np.array(ids, np.uint16)
+    built = WaveletMatrix.build(ids)
+    matrix = WaveletMatrix.load(*built.dump(), built.size)
+    assert matrix.ids().tolist() == matrix.access(np.arange(len(ids))).tolist() == ids.tolist()
+    for id in {*ids.tolist(), 3}:
+        assert matrix.locate(id).tolist() == np.flatnonzero(ids == id).tolist()
+        assert [matrix.count(id, end) for end in (0, len(ids) // 2, len(ids))] == [(ids[:end] == id).sum() for end in (0, len(ids) // 2, len(ids))]
+
+
 def test_line_dedup(docs, texts):
     key = lambda line: fold(line.strip(" \t\n\x0b\x0c\r"))
     holders = defaultdict(set)
