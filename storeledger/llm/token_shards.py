@@ -74,11 +74,11 @@ class _Encoder:
         rest = [word for word in words if word not in found]
         return found | dict(zip(rest, self._whole([word[1:] if word[:1] == " " else " " + word for word in rest])))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str], remembered: int = REMEMBERED_WORDS) -> list[bytes]:
         cut = [self._parts(text) for text in texts]
         new = list(set().union(*cut).difference(self.known))
         found = self._new(new)
-        if len(self.known) + len(found) <= REMEMBERED_WORDS:
+        if len(self.known) + len(found) <= remembered:
             self.known.update(found)
             found = {}
         known = self.known
@@ -90,7 +90,7 @@ def _encoder(content: str) -> _Encoder:
     return _Encoder(content)
 
 
-def _shard_rows(tokenizer: str, end_id: int, kind: pa.DataType, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shard_rows(tokenizer: str, end_id: int, kind: pa.DataType, remembered: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(tokenizer)
     dtype = np.dtype(encoder.kind)
     end, part = np.array([end_id], dtype).tobytes(), TaskContext.get().partitionId()
@@ -106,7 +106,7 @@ def _shard_rows(tokenizer: str, end_id: int, kind: pa.DataType, batches: Iterato
         })
 
     for batch in sliced(batches, "text", 4 * PIECE_BYTES):
-        found = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
+        found = encoder.encode([text or "" for text in batch.column("text").to_pylist()], remembered)
         for id, text in zip(batch.column("id").to_pylist(), found):
             ids.append(id)
             texts.append(text + end)
@@ -119,13 +119,17 @@ def _shard_rows(tokenizer: str, end_id: int, kind: pa.DataType, batches: Iterato
         yield closed()
 
 
-def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text") -> DataFrame:
+def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text", remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Encode all texts and write them to ``path``; returns the shards as read back.
 
     ``tokenizer`` is the content of a byte-level tokenizer file; ``end_id``
     closes each document.  NULL texts are empty.  Documents stand in ascending
     order of id, NULL first, and of text where ids repeat.  Other columns are
     ignored.  An existing ``path`` is an error.
+
+    Each Python worker keeps the ids of up to ``remembered`` words, some 230
+    bytes each, for as long as it lives.  Give fewer where other jobs follow in
+    the same session; the result is the same.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -135,7 +139,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     ordered = docs.repartitionByRange("id").sortWithinPartitions("id", "text")
     rows = map_batches(
         ordered,
-        lambda batches: _shard_rows(shared.value, end_id, arrow, batches),
+        lambda batches: _shard_rows(shared.value, end_id, arrow, remembered, batches),
         f"part int, shard int, n_tokens bigint, ids array<{kind.simpleString()}>, sizes array<bigint>, alphabet binary, planes binary",
     )
     rows.write.option("compression", "zstd").parquet(path)

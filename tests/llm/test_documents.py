@@ -55,9 +55,10 @@ def test_token_counts(docs, texts):
         assert (row["n_bytes"], row["n_tokens"]) == (len(text.encode()), len(encode(text, add_special_tokens=False).ids))
 
 
-def test_token_shards(spark, docs, texts):
+@pytest.mark.parametrize("remembered", [0, 700_000])
+def test_token_shards(spark, docs, texts, remembered):
     content = tokenizers.tokenizer_file("byte_bpe_50k.json")
-    found = token_shards.document_digests(token_shards.write_token_shards(docs, shared_folder(spark, "test"), content, 0)).orderBy("doc_id").collect()
+    found = token_shards.document_digests(token_shards.write_token_shards(docs, shared_folder(spark, "test"), content, 0, remembered=remembered)).orderBy("doc_id").collect()
     start = 0
     for row, id in zip(found, sorted(texts), strict=True):
         ids = np.array([*tokenizers.load(content).encode(texts[id] or "", add_special_tokens=False).ids, 0], "<u4")
