@@ -18,6 +18,10 @@ from storeledger.llm import contamination, mixing, near_duplicates, quality_mode
 from storeledger.llm.scratch import shared_folder, written
 from storeledger.llm.tokenizers import tokenizer_file
 
+#: Words whose ids a Python worker keeps after the last stage; few, as the workers go on to serve other runs.
+REMEMBERED_WORDS = 200_000
+
+
 def _whole_rows(docs: DataFrame) -> DataFrame:
     """Each row as one column beside its text, to be carried along under the name of an id."""
     return docs.select(F.struct("*").alias("row"), "text")
@@ -61,7 +65,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token shards of the documents, and where each document lies in them."""
-    shards = token_shards.write_token_shards(docs, shared_folder(spark, "token-shards"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    shards = token_shards.write_token_shards(docs, shared_folder(spark, "token-shards"), tokenizer_file("byte_bpe_50k.json"), end_id=0, remembered=REMEMBERED_WORDS)
     return token_shards.document_digests(shards)
 
 
