@@ -7,15 +7,19 @@ from a position to its id, and from an id to its positions.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
+#: Bytes of a plane between two stored ranks; the ranks take an eighth of the planes' size.
+BLOCK = 32
+
 
 class WaveletMatrix:
     """``size`` ids over a sorted ``alphabet``, as packed bit ``planes``."""
 
     def __init__(self, alphabet: np.ndarray, planes: np.ndarray, size: int):
         self.alphabet, self.planes, self.size = alphabet, planes, size
-        self._ranks: np.ndarray | None = None
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
@@ -51,13 +55,34 @@ class WaveletMatrix:
             rank = above
         return self.alphabet[rank]
 
+    @cached_property
+    def _ranks(self) -> np.ndarray:
+        """Per plane, the ones before each block, and at last all ones."""
+        counts = np.bitwise_count(self.planes)
+        blocks = np.add.reduceat(counts, np.arange(0, counts.shape[1], BLOCK), axis=1, dtype=np.int64)
+        return np.concatenate([np.zeros((len(counts), 1), np.uint32), np.cumsum(blocks, axis=1).astype(np.uint32)], axis=1)
+
+    def _bytes(self, plane: int, block: np.ndarray) -> np.ndarray:
+        """The bytes of some blocks, a row each; 0 beyond the plane's end."""
+        at, held = block[:, None] * BLOCK + np.arange(BLOCK), self.planes[plane]
+        return np.where(at < len(held), held[np.minimum(at, len(held) - 1)], 0)
+
     def _ones_before(self, plane: int, at: np.ndarray) -> np.ndarray:
-        if self._ranks is None:
-            counts = np.bitwise_count(self.planes).astype(np.int64)
-            self._ranks = np.concatenate([np.zeros((len(counts), 1), np.int64), np.cumsum(counts, axis=1)], axis=1)
-        byte, bit = at >> 3, at & 7
-        part = np.append(self.planes[plane], 0)[byte] & (0xFF00 >> bit).astype(np.uint8)
-        return self._ranks[plane][byte] + np.bitwise_count(part)
+        block, bit = np.divmod(at, 8 * BLOCK)
+        counted = np.clip(bit[:, None] - 8 * np.arange(BLOCK), 0, 8)  # leading bits of each byte
+        ones = np.bitwise_count(self._bytes(plane, block) & (0xFF00 >> counted & 0xFF).astype(np.uint8))
+        return self._ranks[plane][block] + ones.sum(axis=1, dtype=np.int64)
+
+    def _select(self, plane: int, bit: int, order: np.ndarray) -> np.ndarray:
+        """Where the zeros or ones of the given order, from 0, stand in a plane."""
+        before = self._ranks[plane].astype(np.int64)
+        before = before if bit else np.arange(len(before)) * 8 * BLOCK - before
+        block = np.searchsorted(before, order, side="right") - 1
+        read, row = np.unique(block, return_inverse=True)
+        counts = before[read + 1] - before[read]
+        found = np.flatnonzero(np.unpackbits(self._bytes(plane, read)) == bit)
+        row, at = np.divmod(found[(np.cumsum(counts) - counts)[row] + order - before[block]], 8 * BLOCK)
+        return read[row] * 8 * BLOCK + at
 
     def access(self, at: np.ndarray) -> np.ndarray:
         """The ids at the given positions."""
@@ -65,7 +90,7 @@ class WaveletMatrix:
         for k, plane in enumerate(self.planes):
             bit = plane[at >> 3] >> (7 - (at & 7)) & 1
             before = self._ones_before(k, at)
-            zeros = self.size - self._ranks[k][-1]
+            zeros = self.size - int(self._ranks[k][-1])
             at = np.where(bit == 1, zeros + before, at - before)
             rank = rank << 1 | bit
         return self.alphabet[rank]
@@ -79,7 +104,7 @@ class WaveletMatrix:
         for k in range(len(self.planes)):
             before = self._ones_before(k, span)
             one = rank >> (len(self.planes) - 1 - k) & 1
-            span = self.size - self._ranks[k][-1] + before if one else span - before
+            span = self.size - int(self._ranks[k][-1]) + before if one else span - before
         return int(span[0]), int(span[1])
 
     def count(self, id: int, end: int | None = None) -> int:
@@ -94,9 +119,6 @@ class WaveletMatrix:
         for k in range(len(self.planes) - 1, -1, -1):
             if not len(at):
                 break
-            ones = np.unpackbits(self.planes[k], count=self.size).view(bool)
-            if rank >> (len(self.planes) - 1 - k) & 1:
-                at = np.flatnonzero(ones)[at - (self.size - np.count_nonzero(ones))]
-            else:
-                at = np.flatnonzero(~ones)[at]
+            bit = rank >> (len(self.planes) - 1 - k) & 1
+            at = self._select(k, bit, at - (self.size - int(self._ranks[k][-1])) * bit)
         return at

@@ -81,7 +81,7 @@ def test_many_new_words_are_encoded_as_within_their_texts():
     assert encoder.encode(texts) == encoder._whole(texts)
 
 
-@pytest.mark.parametrize("ids", [[], [7], [7, 7, 7], np.random.default_rng(2).integers(0, 90, 1003) ** 2])
+@pytest.mark.parametrize("ids", [[], [7], [7, 7, 7], np.arange(512) % 5, np.random.default_rng(2).integers(0, 90, 1003) ** 2])
 def test_wavelet_matrix_answers_in_place(ids):
     ids = np.array(ids, np.uint16)
     built = WaveletMatrix.build(ids)
