@@ -127,8 +127,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     order of id, NULL first, and of text where ids repeat.  Other columns are
     ignored.  An existing ``path`` is an error.
 
-    Each Python worker keeps the ids of up to ``remembered`` words, some 230
-    bytes each, for as long as it lives.  Give fewer where other jobs follow in
+    Each Python worker keeps the ids of up to ``remembered`` words, a few
+    hundred bytes each, for as long as it lives.  Give fewer where other jobs follow in
     the same session; the result is the same.
     """
     spark = docs.sparkSession
