@@ -48,7 +48,8 @@ def signatures(word: str, min_chars: int) -> Column:
 def near_words(words: DataFrame, min_chars: int) -> DataFrame:
     """(word, near, near_n): each word of ``words`` (word, n) with each that one change makes equal to it."""
     keyed = words.select("word", "n", F.explode(signatures("word", min_chars)).alias("key"))
-    other = keyed.toDF("near", "near_n", "key")
+    # Every word has 20 keys, which Spark doesn't count when it judges what is small enough for the driver to send around.
+    other = keyed.toDF("near", "near_n", "key").hint("merge")
     one_change = F.levenshtein("word", "near", 1) == 1
     pairs = keyed.join(other, (keyed["key"] == other["key"]) & (F.col("word") < F.col("near")) & one_change).select("word", "n", "near", "near_n").distinct()
     return pairs.select("word", "near", "near_n").unionAll(pairs.select(F.col("near"), F.col("word"), F.col("n")))
@@ -61,7 +62,7 @@ def last_forms(links: DataFrame) -> DataFrame:
     """
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = written(links.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "forms")
+        moved = written(links.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "forms")
         links = moved.select("word", "root")
         if moved.where("moved").isEmpty():
             return links
@@ -83,10 +84,10 @@ def group_spellings(docs: DataFrame, min_chars: int = 6, min_count: int = 5, tim
     near = near_words(words, min_chars).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     is_form = -F.col("best.rank") >= times * F.col("n")
     judged = written(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word", F.when(is_form, F.col("best.form")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"), F.when(is_form, -F.col("best.rank")).alias("form_n")
         ),
         "spellings",
     )
     roots = last_forms(judged.where(F.col("form").isNotNull()).select("word", F.col("form").alias("root")))
-    return judged.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return judged.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

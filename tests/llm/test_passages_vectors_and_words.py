@@ -143,3 +143,10 @@ def test_long_ways_and_odd_words(spark):
     found = {tuple(row) for row in spelling.group_spellings(docs, times=2).collect()}
     assert found == {*spelt(texts, 2), (endless, None, endless, 5, 0, None)}
     assert spelling.group_spellings(docs.limit(0)).count() == 0
+
+
+def test_the_driver_holds_no_signatures(spark):
+    words = spelling.written(spark.range(1000).select(F.concat(F.lit("word"), F.col("id").cast("string")).alias("word"), F.lit(5).cast("bigint").alias("n")), "words")
+    near = spelling.near_words(words, 6)
+    assert near.count() > 0
+    assert "Broadcast" not in near._jdf.queryExecution().toString()
