@@ -126,6 +126,15 @@ def test_dedup_stream_drops_replays_across_restart(spark, scratch, ns):
     assert sorted(ids) == [1, 2, 3, 4, 5, 6, 7, 8]
 
 
+def test_dedup_stream_looks_each_row_up_once(spark, scratch, ns):
+    base = scratch / f"stream-{uuid.uuid4().hex}"
+    sinks.create_table(spark, f"{ns}.looked_up", schemas.STORE_TXN)
+    land(spark, str(base / "landing"), FILES)
+    query = jobs.dedup_transactions(spark, str(base / "landing"), f"{ns}.looked_up", str(base / "ckpt"))
+    lookups = sum(state["customMetrics"]["rocksdbGetCount"] for progress in query.recentProgress for state in progress["stateOperators"])
+    assert lookups == sum(map(len, FILES))
+
+
 def test_purchase_count_stream_equals_batch(spark, scratch, ns):
     base = scratch / f"stream-{uuid.uuid4().hex}"
     landing, ckpt = str(base / "landing"), str(base / "ckpt")
