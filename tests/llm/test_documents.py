@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -244,6 +246,23 @@ def test_quality_rule_counts(docs, texts):
         assert tuple(row)[1:6] == (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), again, len(repeated))
 
 
+def _scan_peak(scan, columns: dict) -> float:
+    """Megabytes that numpy and Python hold at most while a scan reads one batch of 16 MB of made-up words."""
+    text = " ".join(np.random.default_rng(1).integers(0, 10**6, 2400).astype(str))[:16_000]
+    batch = pa.record_batch({"text": pa.array([text] * 1000), **{name: pa.array([value] * 1000) for name, value in columns.items()}})
+    tracemalloc.start()
+    try:
+        for _ in scan(iter([batch])):
+            pass
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_counting_a_language_takes_little_memory():
+    assert _scan_peak(quality_rules._language_counts, {"lang": "en"}) < 160
+
+
 def test_texts_of_another_language_are_unlike(spark):
     # Made up: two languages of the same letters, each with common words of its own and many rare ones.
     rng = np.random.default_rng(5)
