@@ -181,6 +181,18 @@ def test_replayed_summary_batch_is_not_counted_twice(spark, ns):
     assert as_set(sinks.read_declared(spark, target, schemas.SALES_SUMMARY)) == expected
 
 
+def test_summary_batch_writes_each_day_from_one_task(spark, ns):
+    target = f"{ns}.summary_files"
+    history = f"{ns}.history_files"
+    sinks.create_table(spark, target, schemas.SALES_SUMMARY, ("date",))
+    sinks.create_table(spark, history, schemas.TXN_HISTORY, jobs.HISTORY_PARTS)
+    batch = spark.createDataFrame(FILES[0] * 20, schemas.STORE_TXN).repartition(6)
+    jobs._replace_touched_days(history, target, "stream")(batch, 0)
+    days = spark.table(history).select("date").distinct().count()
+    assert len(spark.table(history).inputFiles()) == days
+    assert spark.table(history).count() == 60
+
+
 def test_summary_stream_stops_on_a_file_missing_a_column(spark, scratch, ns):
     base = scratch / f"stream-{uuid.uuid4().hex}"
     landing, ckpt = str(base / "landing"), str(base / "ckpt")
