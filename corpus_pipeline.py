@@ -19,7 +19,7 @@ from storeledger.llm.scratch import shared_folder, written
 from storeledger.llm.tokenizers import tokenizer_file
 
 #: Words whose ids a Python worker keeps after the last stage; few, as the workers go on to serve other runs.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 50_000
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:

@@ -263,6 +263,11 @@ def test_counting_a_language_takes_little_memory():
     assert _scan_peak(quality_rules._language_counts, {"lang": "en"}) < 160
 
 
+def test_cutting_mixed_texts_takes_little_memory():
+    pieces = [{"round": 0, "first": 0, "n_words": 2000}]
+    assert _scan_peak(mixing._cut, {"pieces": pieces, "others": {"id": 1}}) < 50
+
+
 def test_texts_of_another_language_are_unlike(spark):
     # Made up: two languages of the same letters, each with common words of its own and many rare ones.
     rng = np.random.default_rng(5)
