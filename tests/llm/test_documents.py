@@ -217,6 +217,16 @@ def test_language_model(docs, texts):
     assert score > base
 
 
+def test_every_word_is_a_context(spark):
+    # Made up: sixty words that are equally frequent, each always followed by the same one.
+    rng = np.random.default_rng(3)
+    text = lambda: " ".join(f"a{k} b{k}" for k in rng.permutation(60))
+    rows = [(id, text()) for id in range(40)] + [(100, "a7 b7"), (101, "a7 b8"), (102, "a59 b59"), (103, "a59 b7")]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 100)
+    score = {row["doc_id"]: row["score"] for row in found.collect()}
+    assert score[100] > score[101] + 1 and score[102] > score[103] + 1
+
+
 def test_probabilities_sum_to_one():
     counts = np.array([[5, 0], [1, 2], [0, 1]])
     tables, root = np.minimum(counts, 2), np.ones(3, int)
