@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from storeledger import schemas
 from storeledger.operators.summary import SUMMARY_COLUMNS, sales_summary
@@ -114,6 +115,20 @@ def test_sliding_windows_cover_four_starts(spark, scratch, ns):
     ]
 
 
+def test_sliding_windows_store_each_row_once(spark, scratch, ns):
+    base = scratch / f"stream-{uuid.uuid4().hex}"
+    landing, ckpt, target = str(base / "landing"), str(base / "ckpt"), f"{ns}.stretches"
+    sinks.create_table(spark, target, schemas.WINDOW_SALES)
+    for files in (FILES[:2], FILES[2:]):
+        land(spark, landing, files)
+        jobs.maintain_window_sales(spark, landing, target, ckpt, "1 hour", "25 minutes")
+        sinks.overwrite(jobs.latest_stretches(spark.table(target)), target)
+    rows = all_rows(spark).where("transaction_time IS NOT NULL")
+    assert spark.table(target).agg(F.sum("transaction_count")).first()[0] == rows.count()
+    windows = rows.groupBy(F.window("transaction_time", "1 hour", "25 minutes").start, "vendor_id").agg(F.count("*"), F.sum("sales"))
+    assert as_set(jobs.current_windows(spark.table(target))) == as_set(windows)
+
+
 def test_dedup_stream_drops_replays_across_restart(spark, scratch, ns):
     base = scratch / f"stream-{uuid.uuid4().hex}"
     landing, ckpt, out = str(base / "landing"), str(base / "ckpt"), f"{ns}.once"
